@@ -581,7 +581,36 @@ SELECT quintile::INTEGER AS quintile, edges[quintile] AS lower, edges[quintile +
 FROM q WHERE quintile <= 5 GROUP BY quintile, edges
 """
 
+CONCORDANCE_INDEX_SQL = f"""
+WITH s AS (SELECT age AS t, closed AS e, -mu AS r FROM ({SCORED_COMPANIES_SQL})),
+p AS (SELECT count(*) AS comparable_pairs, count(*) FILTER (WHERE a.r > b.r) AS concordant_pairs,
+        count(*) FILTER (WHERE a.r = b.r) AS tied_pairs
+      FROM s a JOIN s b ON a.e = 1 AND (a.t < b.t OR (a.t = b.t AND b.e = 0)))
+SELECT *, CASE WHEN comparable_pairs > 0 THEN (concordant_pairs + 0.5 * tied_pairs) / comparable_pairs END
+  AS c_index
+FROM p
+"""
+
+ROC_AUC_CLOSURE_SQL = f"""
+WITH s AS (SELECT closed AS y, -mu AS sc FROM ({SCORED_COMPANIES_SQL})),
+c AS (SELECT count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM s),
+w AS (SELECT sum(CASE WHEN a.sc > b.sc THEN 1.0 WHEN a.sc = b.sc THEN 0.5 ELSE 0 END) AS wins
+      FROM s a JOIN s b ON a.y = 1 AND b.y = 0)
+SELECT pos AS positives, neg AS negatives, CASE WHEN pos > 0 AND neg > 0 THEN wins / (pos * neg) END AS auc FROM c, w
+"""
+
+AFT_NLOGLIK_SQL = f"""
+WITH s AS (SELECT closed, age AS t, mu, sigma, 1 / (1 + exp(-((ln(age) - mu) / sigma))) AS p
+           FROM ({SCORED_COMPANIES_SQL}) WHERE age > 0)
+SELECT count(*) AS rows, count(*) FILTER (WHERE closed = 1) AS closed_rows,
+  avg(CASE WHEN closed = 1 THEN -ln(p * (1 - p) / (sigma * t)) ELSE -ln(1 - p) END) AS nloglik
+FROM s
+"""
+
 CATALOG = {
+    "concordance_index": CONCORDANCE_INDEX_SQL,
+    "roc_auc_closure": ROC_AUC_CLOSURE_SQL,
+    "aft_nloglik": AFT_NLOGLIK_SQL,
     "closure_kpis": CLOSURE_KPIS_SQL,
     "age_distribution": AGE_DISTRIBUTION_SQL,
     "closure_rate_by_age": CLOSURE_RATE_BY_AGE_SQL,

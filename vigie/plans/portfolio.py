@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..ml import metrics as M
 from ..operators import portfolio as P
 from ..operators import ranking as W
 from ..operators import relational as J
@@ -156,3 +157,16 @@ def sector_alert_summary(spark: SparkSession, data_dir: str, min_size: int = 100
     idx = W.average_rank_percentile(s.select("siren", "mu"), "mu")
     alerts = S.horizon_alerts(idx).join(s.select("siren", "sector_code"), "siren")
     return P.sector_alert_summary(alerts, min_size)
+
+
+def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harrell's C of the stored scores (risk = -mu) against ages and closures."""
+    return M.concordance_index(scored(spark, data_dir).select("age", "closed", "mu"))
+
+
+def aft_nloglik(spark: SparkSession, data_dir: str, distribution: str = "logistic") -> DataFrame:
+    return M.aft_nloglik(scored(spark, data_dir).select("age", "closed", "mu", "sigma"), distribution)
+
+
+def roc_auc_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.roc_auc(scored(spark, data_dir).select("closed", "mu"))
