@@ -99,27 +99,25 @@ def approx_rank_percentile(df: DataFrame, key: str, id_col: str = "siren", out:
         return df.select(id_col, key, F.lit(None).cast("double").alias(out)).limit(0)
     edges = [float(e) for e in row["e"]]
     uniq = sorted(set(edges))
-    less = [sum(1 for e in edges if e < u) for u in uniq]
-    le = [sum(1 for e in edges if e <= u) for u in uniq]
+    # one row per distinct edge j: the edge, the next edge, and how many edges are below / not above it
+    table = []
+    for j, u in enumerate(uniq):
+        nxt = uniq[j + 1] if j + 1 < len(uniq) else math.inf
+        table.append((j + 1, u, nxt, float(sum(1 for e in edges if e < u)), float(sum(1 for e in edges if e <= u))))
+    spark = df.sparkSession
+    edge_df = spark.createDataFrame(table, "_b int, _u double, _u_next double, _lo double, _hi double")
     splits = [-math.inf] + uniq + [math.inf]
     base = df.select(id_col, key).withColumn("_v", F.col(key).cast("double"))
-    base = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(base)
-    u_arr = F.array(*[F.lit(u) for u in uniq] + [F.lit(math.inf)])
-    less_arr = F.array(*[F.lit(x) for x in less])
-    le_arr = F.array(*[F.lit(x) for x in le])
-    j = F.col("_b").cast("int")  # v >= uniq[j - 1] (1-based element j), or below every edge when j == 0
-    u_j = F.element_at(u_arr, F.greatest(j, F.lit(1)))
-    u_next = F.element_at(u_arr, j + 1)
-    v = F.col("_v")
-    k = float(grid)
-    on_edge = (j >= 1) & (v == u_j)
-    lo_cnt = F.element_at(less_arr, F.greatest(j, F.lit(1))).cast("double")
-    hi_cnt = F.element_at(le_arr, F.greatest(j, F.lit(1))).cast("double")
-    f_lo_edge = F.when(lo_cnt == 0, 0.0).otherwise((lo_cnt - 0.5) / k)
-    f_hi_edge = F.when(hi_cnt >= k + 1, 1.0).otherwise((hi_cnt - 0.5) / k)
-    between = (hi_cnt - 1 + (v - u_j) / (u_next - u_j)) / k
-    f_lo = F.when(j == 0, 0.0).when(on_edge, f_lo_edge).otherwise(between)
-    f_hi = F.when(j == 0, 0.0).when(on_edge, f_hi_edge).otherwise(between)
+    base = Bucketizer(splits=splits, inputCol="_v", outputCol="_bd", handleInvalid="keep").transform(base)
+    base = base.withColumn("_b", F.col("_bd").cast("int")).join(F.broadcast(edge_df), "_b", "left")
+    v, k = F.col("_v"), float(grid)
+    below = F.col("_b") == 0  # smaller than every edge
+    on_edge = v == F.col("_u")
+    f_lo_edge = F.when(F.col("_lo") == 0, 0.0).otherwise((F.col("_lo") - 0.5) / k)
+    f_hi_edge = F.when(F.col("_hi") >= k + 1, 1.0).otherwise((F.col("_hi") - 0.5) / k)
+    between = (F.col("_hi") - 1 + (v - F.col("_u")) / (F.col("_u_next") - F.col("_u"))) / k
+    f_lo = F.when(below, 0.0).when(on_edge, f_lo_edge).otherwise(between)
+    f_hi = F.when(below, 0.0).when(on_edge, f_hi_edge).otherwise(between)
     f_lo = F.least(F.greatest(f_lo, F.lit(0.0)), F.lit(1.0))
     f_hi = F.least(F.greatest(f_hi, F.lit(0.0)), F.lit(1.0))
     idx = F.lit(100.0) * (F.lit(1.0) - (f_lo + f_hi) / 2.0 + F.lit(0.5 / n))
