@@ -23,7 +23,7 @@ from ..functions.numeric import round_half_even
 from ..ml import forest as RF
 from ..ml import metrics as M
 from ..ml import trees as T
-from ..ml.aft import AFTParams, fit_aft_boost
+from ..ml.aft import AFTParams, best_constant, fit_aft_boost
 from ..ml.bundle import SurvivalBundle, bundle_path, is_complete
 from ..operators import features as E
 from ..operators import ranking as W
@@ -70,7 +70,12 @@ def _train_survival(spark: SparkSession, data_dir: str, path: str, params: dict)
     hold = hold.select("siren", "mu", "age", "closed", F.lit(p.sigma).alias("sigma")).persist()
     c = M.concordance_index(hold).collect()[0]
     nll = M.aft_nloglik(hold, p.distribution).collect()[0]
-    report = {"holdout_c_index": c["c_index"], "holdout_nloglik": nll["nloglik"], "holdout_rows": nll["rows"]}
+    # the strongest constant baseline: the single mu that best fits the hold-out itself
+    const_rows = hold.select(F.col("age").alias("time"), F.col("closed").alias("event"), F.lit(1.0).alias("w"))
+    const_mu = best_constant(const_rows, p)
+    const = M.aft_nloglik(hold.withColumn("mu", F.lit(const_mu)), p.distribution).collect()[0]
+    report = {"holdout_c_index": c["c_index"], "holdout_nloglik": nll["nloglik"], "holdout_rows": nll["rows"],
+              "constant_nloglik": const["nloglik"]}
     LOG.info("survival model: %s", report)
     bundle = SurvivalBundle(model, spec, rows.select("siren", "split"), report)
     bundle.save(spark, path)
@@ -95,7 +100,9 @@ def train_survival_model(spark: SparkSession, data_dir: str, **params) -> DataFr
 def survival_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Hold-out concordance and negative log-likelihood recorded with the bundle."""
     bundle, _ = survival_bundle(spark, data_dir, **params)
-    return spark.createDataFrame([bundle.report], "holdout_c_index double, holdout_nloglik double, holdout_rows long")
+    schema = "holdout_c_index double, holdout_nloglik double, holdout_rows long, constant_nloglik double"
+    report = {k: bundle.report.get(k) for k in ("holdout_c_index", "holdout_nloglik", "holdout_rows", "constant_nloglik")}
+    return spark.createDataFrame([report], schema)
 
 
 def score_portfolio(spark: SparkSession, data_dir: str, output: str | None = None, **params) -> DataFrame:
