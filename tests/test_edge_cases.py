@@ -170,3 +170,18 @@ def test_approx_percentile_is_close(spark, values):
     exact = {r.siren: r.risk_index for r in W.average_rank_percentile(df, "mu").collect()}
     approx = {r.siren: r.risk_index for r in W.approx_rank_percentile(df, "mu").collect()}
     assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.5
+
+
+def test_landed_json_files_and_id_batches(spark, tmp_path):
+    from vigie.sources.landed import read_landed_json, write_json_array
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    (folder / "000000001.json").write_text('{\n  "bilansSaisis": []\n}\n')
+    (folder / "000000002.json").write_text("[]")
+    got = {r.file_name: r.body for r in read_landed_json(spark, str(folder)).collect()}
+    assert set(got) == {"000000001.json", "000000002.json"} and got["000000002.json"] == "[]"
+    assert read_landed_json(spark, str(tmp_path / "missing")).count() == 0
+    ids = spark.createDataFrame([("000000002",), ("000000001",)], "siren string")
+    write_json_array(ids, "siren", str(tmp_path / "batch"))
+    text = spark.read.text(str(tmp_path / "batch")).collect()[0].value
+    assert text == '["000000001","000000002"]'

@@ -17,6 +17,7 @@ from ..operators import ranking as W
 from ..operators import relational as J
 from ..operators.scoring import build_master
 from ..session import fresh_work_path
+from ..sources.landed import write_json_array
 from ..sources.register_csv import parse_register_lines
 from ..tables import companies, read_table, risk_scores
 
@@ -162,6 +163,5 @@ def sample_filing_batch(spark: SparkSession, data_dir: str, size: int = 20000, k
             .select("siren", F.lit("random").alias("picked_by")))
     batch = tops.unionByName(rand)
     if output:
-        batch.agg(F.to_json(F.array_sort(F.collect_list("siren"))).alias("value")).coalesce(1) \
-            .write.mode("overwrite").text(output)
+        write_json_array(batch, "siren", output)
     return batch
