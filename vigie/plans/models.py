@@ -201,7 +201,7 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, trees: int = 50, dep
 
 # ---- closure classifier -------------------------------------------------------------------------
 
-CLASSIFIER_DEFAULTS = {"rounds": 1000, "depth": 6, "rate": 0.05}
+CLASSIFIER_DEFAULTS = {"rounds": 1000, "depth": 6, "rate": 0.05, "tolerance": 1e-5}
 
 
 def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dict) -> tuple:
@@ -213,7 +213,10 @@ def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dic
     fit_rows = _vectors(rows.where(F.col("split") != "test"), spec).withColumn(
         "is_valid", F.col("split") == "validation")
     gbt = GBTClassifier(featuresCol="fv", labelCol="closed", maxIter=p["rounds"], maxDepth=p["depth"],
-                        stepSize=p["rate"], validationIndicatorCol="is_valid", seed=SPLIT_SEED)
+                        stepSize=p["rate"], validationIndicatorCol="is_valid", seed=SPLIT_SEED,
+                        # stop when the validation loss stops improving; Spark's default relative
+                        # tolerance of 1% ends a small-step fit after its first tree
+                        validationTol=p["tolerance"])
     model = gbt.fit(fit_rows.withColumn("closed", F.col("closed").cast("double")))
     model.write().overwrite().save(f"{path}/model")
     test = _vectors(rows.where(F.col("split") == "test"), spec)
