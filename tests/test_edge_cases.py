@@ -185,3 +185,15 @@ def test_landed_json_files_and_id_batches(spark, tmp_path):
     write_json_array(ids, "siren", str(tmp_path / "batch"))
     text = spark.read.text(str(tmp_path / "batch")).collect()[0].value
     assert text == '["000000001","000000002"]'
+
+
+def test_register_csv_files_and_extra_schemes(spark, tmp_path):
+    from vigie.sources.register_csv import read_register_csv
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('﻿ a ;b;c\n1;2\n1;2;3;4\n1;"x;y";3\n', encoding="utf-8")
+    rows = read_register_csv(spark, str(folder)).collect()
+    assert sorted((r.a, r.b, r.c) for r in rows) == [("1", "2", ""), ("1", "2", "3"), ("1", "x;y", "3")]
+    df = spark.createDataFrame([(50.0, 60.0), (95.0, 3.0), (0.0, 25.0)], "idx double, p double")
+    got = df.select(R.rank_level(F.col("idx")).alias("l"), R.two_sided_band(F.col("p"), 5).alias("f")).collect()
+    assert [(g.l, g.f) for g in got] == [("Faible", "fragile"), ("Critique", "solid"), (None, "fragile")]

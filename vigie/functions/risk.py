@@ -132,6 +132,20 @@ def binary_band(prob_0_1: Column) -> Column:
     return F.when(prob_0_1 > 0.5, "Risque Élevé").otherwise("Risque Modéré")
 
 
+# Levels of the rank index in the second survival report, right-closed intervals.
+RANK_LEVEL_BANDS = [(0, 50, "Faible"), (50, 75, "Modéré"), (75, 90, "Élevé"), (90, 100, "Critique")]
+
+
+def rank_level(index: Column) -> Column:
+    return interval_bands(index, RANK_LEVEL_BANDS)
+
+
+def two_sided_band(prob: Column, years: int) -> Column:
+    """Critical / solid flags of the 2-year (above 50 / at most 10) or 5-year (above 20 / at most 5) risk."""
+    high, low, high_label = (50, 10, "critical") if years == 2 else (20, 5, "fragile")
+    return F.when(prob > high, high_label).when(prob <= low, "solid")
+
+
 def rank_probability(index: Column, center: float, width: float, digits: int = 2) -> Column:
     """100 * sigmoid((index - center) / width), rounded half to even."""
     return round_half_even(F.lit(100.0) / (F.lit(1.0) + F.exp(-(index - F.lit(center)) / F.lit(width))), digits)

@@ -17,7 +17,7 @@ from ..functions import risk as R
 from ..functions.codes import LEGAL_FORM_SAS, is_mainland
 from ..functions.numeric import count_where, round_half_even
 from .history import attach_scalars
-from .ranking import exact_quantiles, right_closed_bucket
+from .ranking import exact_quantiles, grouped_exact_quantiles, right_closed_bucket
 
 HORIZONS = (1, 2, 3)
 
@@ -112,10 +112,12 @@ def horizon_summary(master: DataFrame) -> DataFrame:
             inc = p - _prob(h - 1)
             aggs += [F.avg(inc).alias(f"minc_{h}"), F.sum(inc).alias(f"tinc_{h}")]
     wide = master.agg(*aggs)
-    rows = []
+    long = None
     for h in HORIZONS:
-        q25, q50, q75 = exact_quantiles(master, f"prob_{h}y", [0.25, 0.5, 0.75])
-        rows.append((h, q25, q50, q75))
+        part = master.select(F.lit(h).alias("horizon"), _prob(h).alias("p"))
+        long = part if long is None else long.unionByName(part)
+    quartiles = grouped_exact_quantiles(long, "horizon", "p", [0.25, 0.5, 0.75])
+    rows = [(h, *quartiles.get(h, [None, None, None])) for h in HORIZONS]
     spark = master.sparkSession
     quart = spark.createDataFrame(rows, "horizon int, q25 double, median double, q75 double")
     parts = []

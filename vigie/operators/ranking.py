@@ -129,29 +129,57 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
 
     Only the handful of order statistics needed reach the driver.
     """
-    vals = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    ranked, totals = prefix_counts(vals, col, ["_c"])
-    n = int(totals["_c"])
-    if n == 0:
-        return [None for _ in probs]
-    wanted = set()
-    plan = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        wanted.update((lo, hi))
-        plan.append((pos, lo, hi))
+    return grouped_exact_quantiles(df.select(F.lit(0).alias("_g"), col), "_g", col, probs).get(0, [None] * len(probs))
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: Sequence[float]
+                            ) -> dict[int, list[float | None]]:
+    """Exact interpolated quantiles of ``col`` for each integer ``group``, in one distributed pass.
+
+    Groups are laid end to end on one ordered key (group first, then value), so a
+    single prefix-count pass ranks every group; per-group offsets come from the
+    group sizes. Groups must be a small set of integers (horizons, strata).
+    """
+    vals = df.where(F.col(col).isNotNull()).groupBy(group, col).agg(F.count(F.lit(1)).alias("_c")).persist()
+    stats = vals.groupBy(group).agg(F.sum("_c").alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).collect()
+    sizes = {int(r[group]): int(r["n"]) for r in stats}
+    if not sizes:
+        return {}
+    # order by (group, value) through a monotone numeric key; exact ties are broken inside buckets
+    span = {"lo": min(r["lo"] for r in stats), "hi": max(r["hi"] for r in stats)}
+    width = float(span["hi"] - span["lo"]) + 1.0
+    keyed = vals.withColumn("_k", F.col(group).cast("double") * F.lit(width) + (F.col(col) - F.lit(float(span["lo"]))))
+    ranked, _ = prefix_counts(keyed.select("_k", group, col, "_c"), "_k", ["_c"])
+    offsets, acc = {}, 0
+    for g in sorted(sizes):
+        offsets[g] = acc
+        acc += sizes[g]
+    wanted: dict[int, set[int]] = {}
+    plans: dict[int, list[tuple[float, int, int]]] = {}
+    for g, n in sizes.items():
+        plans[g] = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            wanted.setdefault(g, set()).update((lo, hi))
+            plans[g].append((pos, lo, hi))
     cond = None
-    for r in wanted:
-        c = (F.col("_c_before") <= r) & (F.col("_c_before") + F.col("_c") > r)
-        cond = c if cond is None else cond | c
-    hits = ranked.where(cond).select(col, "_c_before", "_c").collect()
-    value_at = {}
-    for r in wanted:
-        for h in hits:
-            if h["_c_before"] <= r < h["_c_before"] + h["_c"]:
-                value_at[r] = float(h[col])
-    return [value_at[lo] + (pos - lo) * (value_at[hi] - value_at[lo]) for pos, lo, hi in plan]
+    for g, ranks in wanted.items():
+        for r in ranks:
+            target = offsets[g] + r
+            c = (F.col("_c_before") <= target) & (F.col("_c_before") + F.col("_c") > target)
+            cond = c if cond is None else cond | c
+    hits = ranked.where(cond).select(group, col, "_c_before", "_c").collect()
+    out = {}
+    for g, plan in plans.items():
+        value_at = {}
+        for r in wanted[g]:
+            target = offsets[g] + r
+            for h in hits:
+                if int(h[group]) == g and h["_c_before"] <= target < h["_c_before"] + h["_c"]:
+                    value_at[r] = float(h[col])
+        out[g] = [value_at[lo] + (pos - lo) * (value_at[hi] - value_at[lo]) for pos, lo, hi in plan]
+    return out
 
 
 def right_closed_bucket(value: Column, edges: Sequence[float]) -> Column:

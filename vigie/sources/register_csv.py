@@ -55,3 +55,17 @@ def parse_register_lines(lines: DataFrame, columns: Sequence[str] = REGISTER_CSV
         val = F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
         out.append(F.coalesce(val, F.lit("")).alias(c))
     return parsed.select(*out)
+
+
+def read_register_csv(spark, path: str, sep: str = ";") -> DataFrame:
+    """Landed register CSV files read directly: header per file, all strings, missing = ''.
+
+    Spark's CSV reader drops each file's header line, pads short rows and
+    truncates long ones in PERMISSIVE mode; header names lose a byte-order mark
+    and surrounding spaces.
+    """
+    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("mode", "PERMISSIVE").option("inferSchema", False).csv(path))
+    clean = {c: c.replace("﻿", "").strip() for c in raw.columns}
+    out = raw.withColumnsRenamed(clean)
+    return out.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in out.columns])
