@@ -95,7 +95,9 @@ def extract_filings(responses: DataFrame) -> DataFrame:
     parsed = parse_responses(latest_bodies(responses))
     cands = structured_candidates(parsed).unionByName(document_candidates(parsed))
     cands = cands.where(F.col("siren").isNotNull() & F.col("date_cloture").isNotNull())
-    best = pick_one_per_key(cands, ["siren", "date_cloture"], [F.col("_src"), F.col("_order"), F.col("file_name")])
+    # (source, signed position, file) is unique within a key, so no full-row tie-break is needed
+    best = pick_one_per_key(cands, ["siren", "date_cloture"], [F.col("_src"), F.col("_order"), F.col("file_name")],
+                            tie_break_all=False)
     return best.select("siren", "date_cloture", "confidentialite", "payload", "source")
 
 
@@ -260,7 +262,8 @@ def backup_offers(backups: DataFrame) -> DataFrame:
 
 
 def first_offer_per_key(offers: DataFrame) -> DataFrame:
-    best = pick_one_per_key(offers, ["siren", "date_cloture"], [F.col("file_name"), F.col("_pos")])
+    best = pick_one_per_key(offers, ["siren", "date_cloture"], [F.col("file_name"), F.col("_pos")],
+                            tie_break_all=False)
     return best.select("siren", "date_cloture", "confidentialite", "payload", "source")
 
 

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from ..functions.codes import normalize_code
 
 
-def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                     tie_break_all: bool = True) -> DataFrame:
     """Keep, per key, the row that sorts first on ``order`` (ascending; negate for descending).
 
-    All columns of ``df`` follow the given order columns as final tie-breakers,
-    so the pick never depends on row order or partitioning.
+    With ``tie_break_all`` every column follows the order columns as a final
+    tie-breaker, so the pick never depends on row order or partitioning. Callers
+    whose order is already unique per key turn it off, so wide columns (JSON
+    payloads) are not carried twice through the shuffle.
     """
     cols = df.columns
-    rest = [F.col(c) for c in cols if c not in keys]
+    rest = [F.col(c) for c in cols if c not in keys] if tie_break_all else []
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     fields += [c.alias(f"_r{i}") for i, c in enumerate(rest)]
     fields.append(F.struct(*[F.col(c) for c in cols]).alias("_row"))
@@ -47,7 +50,7 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     """Per siren, the score with the latest ``scored_at`` among non-null ``mu`` (ties: smallest mu)."""
     usable = scores.where(F.col("mu").isNotNull()).select("siren", "mu", "sigma", "scored_at")
     order = [-F.unix_micros(F.col("scored_at")), F.col("mu"), F.col("sigma")]
-    return pick_one_per_key(usable, ["siren"], order)
+    return pick_one_per_key(usable, ["siren"], order, tie_break_all=False)
 
 
 def scored_companies(companies: DataFrame, scores: DataFrame) -> DataFrame:
