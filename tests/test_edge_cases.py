@@ -197,3 +197,55 @@ def test_register_csv_files_and_extra_schemes(spark, tmp_path):
     df = spark.createDataFrame([(50.0, 60.0), (95.0, 3.0), (0.0, 25.0)], "idx double, p double")
     got = df.select(R.rank_level(F.col("idx")).alias("l"), R.two_sided_band(F.col("p"), 5).alias("f")).collect()
     assert [(g.l, g.f) for g in got] == [("Faible", "fragile"), ("Critique", "solid"), (None, "fragile")]
+
+
+def test_prepare_requests_codes(spark):
+    from vigie.operators.features import prepare_requests
+    comp = spark.createDataFrame(
+        [("2A", 1, "10", "5499")] * 10 + [("75", 0, "56", "5710")] * 990 + [("75", 1, "99", "5499")],
+        "department string, closed int, sector_code string, legal_form string")
+    req = spark.createDataFrame(
+        [(1, dt.datetime(2026, 6, 1), None, None, "2a", "56", "5710 SAS", None),
+         (1, dt.datetime(2026, 6, 1), None, None, "2a", "56", "5710 SAS", None),
+         (2, dt.datetime(2026, 6, 2), 3.5, 2, " 75 ", "99", "57", 1),
+         (3, dt.datetime(2026, 6, 3), 1.0, 0, "1", "10", "", 0),
+         (4, dt.datetime(2026, 6, 4), 1.0, 0, "XX", "56.10A", None, 0),
+         (5, dt.datetime(2026, 6, 5), 1.0, 0, None, "5", "5710", 0)],
+        "request_id long, received_at timestamp, age_estime double, tranche_effectif_num int, "
+        "code_departement string, code_ape string, categorie_juridique string, is_ess int")
+    got = {r.request_id: r for r in prepare_requests(req, comp).collect()}
+    assert len(got) == 5
+    assert got[1].dept_risk == 1.0 and got[1].sector_slot == "56" and got[1].cj_5710 == 1 and got[1].age == 0.0
+    # sector 99 holds 1 row in 1,001, under the 0.1% threshold
+    assert got[2].dept_risk == pytest.approx(1 / 991) and got[2].sector_slot == "Autres_Secteurs"
+    assert got[2].cj_5710 == 0
+    assert got[3].dept_risk == 0.05 and got[3].sector_slot is None  # baseline sector gives no slot
+    assert got[4].sector_slot is None and got[5].sector_slot is None and got[5].cj_5710 == 1
+
+
+def test_clean_register_invariants(spark, sf001):
+    from vigie.plans import etl
+    report = {}
+    out = etl.clean_register(spark, sf001, report=report)
+    assert "nomunitelegale" not in out.columns
+    assert report["raw"] >= report["in_scope"] >= report["active_or_recent"] >= report["dated"] >= report["complete"]
+    assert out.count() == report["complete"]
+    bad = out.where(F.col("closed_on").isNull() != (F.col("closed") == 0)).count()
+    assert bad == 0
+    nulls = out.select([F.count_if(F.col(c).isNull()).alias(c) for c in out.columns if c != "closed_on"]).collect()[0]
+    assert all(v == 0 for v in nulls.asDict().values())
+    assert out.where(F.length("department") < 2).count() == 0
+
+
+def test_ingest_register_csv_laws(spark, sf0001):
+    from vigie.plans import etl
+    from vigie.tables import read_table
+    lines = read_table(spark, sf0001, "register_csv")
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("h"))
+    expected = lines.join(headers, "file_name").where(
+        (F.col("line_no") != F.col("h")) & (F.trim(F.col("line")) != "")).count()
+    first = etl.ingest_register_csv(spark, sf0001)
+    second = etl.ingest_register_csv(spark, sf0001)
+    assert first.count() == expected
+    assert first.exceptAll(second).count() == 0
+    assert all(t == "string" for c, t in first.dtypes if c not in ("line_no",))
