@@ -35,20 +35,23 @@ def _fields(line):
     return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
 
 
-def parse_register_lines(lines: DataFrame, columns: Sequence[str] = REGISTER_CSV_COLUMNS) -> DataFrame:
+def parse_register_lines(lines: DataFrame, columns: Sequence[str] = REGISTER_CSV_COLUMNS,
+                         broadcast_files: int = 100_000) -> DataFrame:
     """One all-string row per non-blank, non-header line; missing fields are ''.
 
-    The header table has one row per file and is joined back on ``file_name``;
-    Spark picks a broadcast or a shuffle join from its size.
+    One aggregate gives each file's header line; it is joined back once on
+    ``file_name``. With up to ``broadcast_files`` files the header table is
+    broadcast, so a file holding most of the lines never lands in one task;
+    beyond that the shuffled join relies on adaptive skew splitting.
     """
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("_hdr_no"))
-    tagged = lines.join(first, "file_name")
-    hdr = (tagged.where(F.col("line_no") == F.col("_hdr_no"))
-           .groupBy("file_name").agg(F.min("line").alias("_header")))
+    hdr = lines.groupBy("file_name").agg(F.min("line_no").alias("_hdr_no"),
+                                         F.min_by("line", "line_no").alias("_header"))
     names = F.transform(_fields(F.regexp_replace(F.col("_header"), "^\ufeff", "")), lambda x: F.trim(x))
-    hdr = hdr.select(F.col("file_name").alias("_hf"), names.alias("_names"))
-    body = tagged.where((F.col("line_no") != F.col("_hdr_no")) & ~is_blank(F.col("line")))
-    parsed = body.join(hdr, body["file_name"] == hdr["_hf"]).withColumn("_f", _fields(F.col("line")))
+    hdr = hdr.select(F.col("file_name").alias("_hf"), "_hdr_no", names.alias("_names")).persist()
+    side = F.broadcast(hdr) if hdr.count() <= broadcast_files else hdr
+    body = lines.join(side, lines["file_name"] == F.col("_hf"))
+    body = body.where((F.col("line_no") != F.col("_hdr_no")) & ~is_blank(F.col("line")))
+    parsed = body.withColumn("_f", _fields(F.col("line")))
     out = [F.col("file_name"), F.col("line_no")]
     for c in columns:
         pos = F.array_position(F.col("_names"), F.lit(c))
