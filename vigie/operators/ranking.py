@@ -73,6 +73,8 @@ def average_rank_percentile(df: DataFrame, key: str, id_col: str = "siren",
     The largest key ranks 1, so with ``key`` = mu the shortest predicted life
     scores highest (mu 1, 2, 2, 3 gives 100, 62.5, 62.5, 25).
     """
+    # the narrow (id, key) input is read twice: once for the counts, once to attach the result
+    df = df.select(id_col, key).persist()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     ranked, totals = prefix_counts(counts, key, ["_c"], descending=True)
     n = totals["_c"]
@@ -92,6 +94,7 @@ def approx_rank_percentile(df: DataFrame, key: str, id_col: str = "siren", out:
     100 / accuracy points; equal keys always get equal results.
     """
     probs = [i / grid for i in range(grid + 1)]
+    df = df.select(id_col, key).persist()
     row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("e"),
                  F.count(F.col(key)).alias("n")).collect()[0]
     n = int(row["n"])
