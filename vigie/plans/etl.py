@@ -37,12 +37,10 @@ def clean_register(spark: SparkSession, data_dir: str, output: str | None = None
     When ``report`` is a dict it receives the row count after each step.
     """
     raw = read_table(spark, data_dir, "register_extract")
-    stages: dict[str, DataFrame] = {}
-    cleaned = C.clean_register(raw, read_table(spark, data_dir, "activity_codes_raw"), stages=stages)
+    activity = read_table(spark, data_dir, "activity_codes_raw")
+    cleaned = C.clean_register(raw, activity)
     if report is not None:
-        report["raw"] = raw.count()
-        for name, frame in stages.items():
-            report[name] = frame.count()
+        report.update(C.cleaning_report(raw, activity).collect()[0].asDict())
     out = output or fresh_work_path(spark, "companies")
     cleaned.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
