@@ -75,3 +75,18 @@ def test_contributions_add_up(spark, sf0001):
     summary = MO.shap_importance(spark, sf0001, rounds=5, rate=0.3)
     assert summary.count() == len(bundle.spec.names())
     assert summary.where(F.col("mean_abs_contribution") < 0).count() == 0
+
+
+def test_classifier_and_age_scenarios(spark, sf0001):
+    from vigie.functions.numeric import round_half_even
+    out = MO.fit_closure_classifier(spark, sf0001, rounds=5, rate=0.3, patience=2)
+    bad = out.where((F.col("percent") != round_half_even(F.lit(100.0) * F.col("probability"), 2))
+                    | ((F.col("probability") > 0.5) != (F.col("band") == "Risque Élevé"))).count()
+    assert out.count() > 0 and bad == 0
+    scen = MO.age_scenarios(spark, sf0001, rounds=5, rate=0.3, patience=2).persist()
+    per = scen.groupBy("siren").count()
+    assert per.where(F.col("count") != 7).count() == 0
+    assert scen.where((F.col("survival_pct") < 0) | (F.col("survival_pct") > 100)).count() == 0
+    plain = out.select("siren", F.col("probability").alias("p"))
+    zero = scen.where(F.col("scenario") == "+0").join(plain, "siren")
+    assert zero.where(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0

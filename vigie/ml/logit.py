@@ -1,0 +1,97 @@
+"""Newton-boosted closed-versus-open classifier with patience-based early stopping.
+
+Same machinery as the AFT model: each round fits a weighted Spark ML regression
+tree to -g/h with weight h, here for the logistic loss (g = p - y,
+h = p(1 - p) on the margin). Boosting stops once the validation log-loss has
+not improved for ``patience`` rounds and keeps the best number of trees; a
+single noisy round does not end the fit. Rows are collapsed to distinct
+(features, label) with a count, and lineage is cut each round with a reliable
+checkpoint.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from .aft import ROWS_PER_PARTITION, _assemble
+
+HESSIAN_FLOOR = 1e-6
+
+
+@dataclass
+class LogitParams:
+    rounds: int = 1000
+    depth: int = 6
+    rate: float = 0.05
+    patience: int = 20
+    min_rows_per_leaf: int = 1
+    max_bins: int = 32
+    seed: int = 42
+
+
+def _p(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def _logloss(margin: Column, y: Column) -> Column:
+    # log(1 + exp(m)) - y m, written without overflow
+    return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - y * margin
+
+
+def _collapse(rows: DataFrame) -> DataFrame:
+    data = rows.groupBy("features", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    n = data.count()
+    return data.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).persist()
+
+
+class LogitBoostModel:
+    def __init__(self, ensemble, base: float, trees: int):
+        self.ensemble, self.base, self.trees = ensemble, base, trees
+
+    def predict_proba(self, df: DataFrame, features: str = "features", out: str = "probability") -> DataFrame:
+        model = self.ensemble.copy().setFeaturesCol(features).setPredictionCol("_m")
+        return model.transform(df).withColumn(out, _p(F.col("_m") + F.lit(self.base))).drop("_m")
+
+
+def fit_logit_boost(train: DataFrame, valid: DataFrame, params: LogitParams | None = None,
+                    features: str = "features", label: str = "label") -> LogitBoostModel:
+    params = params or LogitParams()
+    spark = train.sparkSession
+    pick = lambda df: df.select(F.col(features).alias("features"), F.col(label).cast("double").alias("y"))
+    data, vdata = _collapse(pick(train)), _collapse(pick(valid))
+    mean = data.agg(F.sum(F.col("w") * F.col("y")) / F.sum("w")).collect()[0][0]
+    mean = min(max(float(mean), 1e-6), 1 - 1e-6)
+    base = math.log(mean / (1 - mean))
+    cur = data.withColumn("m", F.lit(base)).persist()
+    vcur = vdata.withColumn("m", F.lit(base)).persist()
+    num_features = len(data.select("features").first()["features"])
+    trees, best_loss, best_round = [], math.inf, 0
+    for r in range(params.rounds):
+        p = _p(F.col("m"))
+        h = F.greatest(p * (F.lit(1.0) - p), F.lit(HESSIAN_FLOOR))
+        step = cur.select("features", (-(p - F.col("y")) / h).alias("target"), (F.col("w") * h).alias("weight"))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="target", weightCol="weight",
+                                     maxDepth=params.depth, maxBins=params.max_bins,
+                                     minInstancesPerNode=params.min_rows_per_leaf, seed=params.seed + r).fit(step)
+        trees.append(tree)
+        tree.setPredictionCol("_t")
+        upd = (F.col("m") + F.lit(params.rate) * F.col("_t")).alias("m")
+        old, vold = cur, vcur
+        cur = tree.transform(cur).select("features", "y", "w", upd).checkpoint(eager=True).persist()
+        vcur = tree.transform(vcur).select("features", "y", "w", upd).checkpoint(eager=True).persist()
+        old.unpersist()
+        vold.unpersist()
+        loss = vcur.agg(F.sum(F.col("w") * _logloss(F.col("m"), F.col("y"))) / F.sum("w")).collect()[0][0]
+        if loss < best_loss - 1e-12:
+            best_loss, best_round = loss, r + 1
+        elif r + 1 - best_round >= params.patience:
+            break
+    trees = trees[:max(best_round, 1)]
+    data.unpersist()
+    vdata.unpersist()
+    return LogitBoostModel(_assemble(spark, trees, params.rate, num_features), base, len(trees))

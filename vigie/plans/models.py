@@ -13,8 +13,8 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from ..ml import metrics as M
 from ..ml import trees as T
 from ..ml.aft import AFTParams, best_constant, fit_aft_boost
 from ..ml.bundle import SurvivalBundle, bundle_path, is_complete
+from ..ml.logit import LogitBoostModel, LogitParams, fit_logit_boost
 from ..operators import features as E
 from ..operators import ranking as W
 from ..operators import relational as J
@@ -201,31 +202,26 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, trees: int = 50, dep
 
 # ---- closure classifier -------------------------------------------------------------------------
 
-CLASSIFIER_DEFAULTS = {"rounds": 1000, "depth": 6, "rate": 0.05, "tolerance": 1e-5}
+# At least 4 rows per leaf stands for a minimum child weight of 1 in Hessian units (p(1 - p) <= 1/4).
+CLASSIFIER_DEFAULTS = {"rounds": 1000, "depth": 6, "rate": 0.05, "patience": 20, "min_rows_per_leaf": 4}
 
 
 def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dict) -> tuple:
-    p = {**CLASSIFIER_DEFAULTS, **params}
+    p = LogitParams(**{**CLASSIFIER_DEFAULTS, **params})
     dedup = _dedup(spark, data_dir)
     rows = dedup.join(W.split_dataset(dedup, W.THREE_WAY, SPLIT_SEED), "siren").persist()
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "with_age", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
-    fit_rows = _vectors(rows.where(F.col("split") != "test"), spec).withColumn(
-        "is_valid", F.col("split") == "validation")
-    gbt = GBTClassifier(featuresCol="fv", labelCol="closed", maxIter=p["rounds"], maxDepth=p["depth"],
-                        stepSize=p["rate"], validationIndicatorCol="is_valid", seed=SPLIT_SEED,
-                        # stop when the validation loss stops improving; Spark's default relative
-                        # tolerance of 1% ends a small-step fit after its first tree
-                        validationTol=p["tolerance"])
-    model = gbt.fit(fit_rows.withColumn("closed", F.col("closed").cast("double")))
-    model.write().overwrite().save(f"{path}/model")
+    model = fit_logit_boost(_vectors(train, spec), _vectors(rows.where(F.col("split") == "validation"), spec), p,
+                            features="fv", label="closed")
+    model.ensemble.write().overwrite().save(f"{path}/model")
     test = _vectors(rows.where(F.col("split") == "test"), spec)
-    scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
-    auc = M.roc_auc(scored, "closed", F.col("probability")).collect()[0]["auc"]
-    LOG.info("closure classifier: test AUC %s, %d trees", auc, model.getNumTrees)
+    auc = M.roc_auc(model.predict_proba(test, "fv"), "closed", F.col("probability")).collect()[0]["auc"]
+    LOG.info("closure classifier: test AUC %s, %d trees", auc, model.trees)
     rows.select("siren", "split").write.mode("overwrite").parquet(f"{path}/split")
-    spark.createDataFrame([{"spec": spec.to_json(), "test_auc": float(auc or math.nan)}]).coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/meta")
+    meta = {"spec": spec.to_json(), "test_auc": float(auc if auc is not None else math.nan), "base": model.base,
+            "trees": model.trees}
+    spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
     return model, spec, spark.read.parquet(f"{path}/split"), auc
 
 
@@ -233,13 +229,19 @@ def classifier_bundle(spark: SparkSession, data_dir: str, **params) -> tuple:
     path = bundle_path(spark, "classifier", data_dir, {**CLASSIFIER_DEFAULTS, **params})
     if is_complete(spark, path):
         meta = spark.read.json(f"{path}/meta").collect()[0]
-        return (GBTClassificationModel.load(f"{path}/model"), E.FeatureSpec.from_json(meta["spec"]),
-                spark.read.parquet(f"{path}/split"), meta["test_auc"])
+        model = LogitBoostModel(GBTRegressionModel.load(f"{path}/model"), meta["base"], meta["trees"])
+        return model, E.FeatureSpec.from_json(meta["spec"]), spark.read.parquet(f"{path}/split"), meta["test_auc"]
     return _train_classifier(spark, data_dir, path, params)
 
 
-def _classify(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+def _classify(model: LogitBoostModel, rows: DataFrame) -> DataFrame:
+    return model.predict_proba(rows, "fv")
+
+
+def classifier_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Test AUC of the saved closure classifier."""
+    _, _, _, auc = classifier_bundle(spark, data_dir, **params)
+    return spark.createDataFrame([(float(auc),)], "test_auc double")
 
 
 def fit_closure_classifier(spark: SparkSession, data_dir: str, **params) -> DataFrame:
