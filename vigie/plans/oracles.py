@@ -607,7 +607,43 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE closed = 1) AS closed_rows,
 FROM s
 """
 
+PREPARE_REQUESTS_SQL = """
+WITH r AS (SELECT * EXCLUDE (_rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, age_estime NULLS FIRST) AS _rn
+             FROM scoring_requests) WHERE _rn = 1),
+rates AS (SELECT department, avg(closed) AS rate FROM companies GROUP BY 1),
+freq AS (SELECT sector_code AS code, 100.0 * count(*) / (SELECT count(*) FROM companies) AS pct FROM companies
+         WHERE sector_code IS NOT NULL GROUP BY 1),
+base AS (SELECT min(code) AS b FROM freq),
+p AS (SELECT r.*, upper(trim(code_departement)) AS dept,
+        CASE WHEN length(trim(code_ape)) < 2 THEN lpad(trim(code_ape), 2, '0') ELSE trim(code_ape) END AS code
+      FROM r)
+SELECT request_id, coalesce(age_estime, 0.0) AS age, coalesce(tranche_effectif_num, 0) AS headcount_band,
+  coalesce(is_ess, 0) AS is_ess, coalesce(rates.rate, 0.05) AS dept_risk,
+  CASE WHEN p.code = base.b THEN NULL WHEN freq.code IS NULL THEN NULL WHEN freq.pct < 0.1 THEN 'Autres_Secteurs'
+       ELSE p.code END AS sector_slot,
+  CASE WHEN substr(categorie_juridique, 1, 4) = '5710' THEN 1 ELSE 0 END AS cj_5710
+FROM p LEFT JOIN rates ON rates.department = p.dept LEFT JOIN freq ON freq.code = p.code, base
+"""
+
+SECTOR_SEASONALITY_SQL = """
+WITH c AS (SELECT * FROM companies WHERE closed_on IS NOT NULL),
+l AS (SELECT max(year(closed_on)) AS last FROM c),
+y AS (SELECT CASE WHEN l.last IS NULL THEN 2025
+                  WHEN l.last = 2026 AND EXISTS (SELECT 1 FROM c WHERE year(closed_on) = l.last - 1) THEN l.last - 1
+                  ELSE l.last END AS year FROM l),
+top AS (SELECT sector_code FROM companies WHERE closed = 1 AND sector_code IS NOT NULL GROUP BY 1
+        ORDER BY count(*) DESC, sector_code LIMIT 10),
+grid AS (SELECT sector_code, unnest(range(1, 13)) AS month FROM top)
+SELECT g.sector_code, g.month::INTEGER AS month, y.year::INTEGER AS year,
+  (SELECT count(*) FROM c WHERE c.sector_code = g.sector_code AND year(c.closed_on) = y.year
+     AND month(c.closed_on) = g.month) AS closures
+FROM grid g, y
+"""
+
 CATALOG = {
+    "prepare_requests": PREPARE_REQUESTS_SQL,
+    "sector_seasonality": SECTOR_SEASONALITY_SQL,
     "concordance_index": CONCORDANCE_INDEX_SQL,
     "roc_auc_closure": ROC_AUC_CLOSURE_SQL,
     "aft_nloglik": AFT_NLOGLIK_SQL,
