@@ -641,7 +641,16 @@ SELECT g.sector_code, g.month::INTEGER AS month, y.year::INTEGER AS year,
 FROM grid g, y
 """
 
+MISSING_REPORT_SQL = """
+WITH u AS (FROM register_extract UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+m AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL OR regexp_full_match(v, '[\\s\\x{0B}\\p{Z}\\x{FEFF}]*'))
+        AS missing FROM u GROUP BY 1),
+n AS (SELECT count(*) AS n FROM register_extract)
+SELECT column_name, 'string' AS data_type, missing, round_even(100.0 * missing / n, 2) AS missing_pct FROM m, n
+"""
+
 CATALOG = {
+    "missing_report": MISSING_REPORT_SQL,
     "prepare_requests": PREPARE_REQUESTS_SQL,
     "sector_seasonality": SECTOR_SEASONALITY_SQL,
     "concordance_index": CONCORDANCE_INDEX_SQL,
