@@ -649,7 +649,16 @@ n AS (SELECT count(*) AS n FROM register_extract)
 SELECT column_name, 'string' AS data_type, missing, round_even(100.0 * missing / n, 2) AS missing_pct FROM m, n
 """
 
+PROFILE_TABLE_SQL = """
+WITH u AS (FROM register_extract UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+n AS (SELECT count(*) AS total FROM register_extract)
+SELECT column_name, 'string' AS data_type, n.total AS rows, count(v) AS non_null, n.total - count(v) AS nulls,
+  round_even(100.0 * (n.total - count(v)) / n.total, 2) AS null_pct, count(DISTINCT v) AS "distinct"
+FROM u, n GROUP BY column_name, n.total
+"""
+
 CATALOG = {
+    "profile_table": PROFILE_TABLE_SQL,
     "missing_report": MISSING_REPORT_SQL,
     "prepare_requests": PREPARE_REQUESTS_SQL,
     "sector_seasonality": SECTOR_SEASONALITY_SQL,
