@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from vigie.plans import features, portfolio, quality, reports
+from vigie.plans import etl, features, portfolio, quality, reports
 from vigie.plans.oracles import oracle_queries
 
 from .frames import assert_same_rows, duck, duck_rows, spark_rows
 
-MODULES = (reports, portfolio, quality, features)
+MODULES = (reports, portfolio, quality, features, etl)
 
 
 def plan(name):

@@ -657,7 +657,31 @@ SELECT column_name, 'string' AS data_type, n.total AS rows, count(v) AS non_null
 FROM u, n GROUP BY column_name, n.total
 """
 
+FILING_INVENTORY_SQL = """
+WITH b AS (SELECT file_name, arg_max(body, (fetched_at, body)) AS body FROM filing_responses GROUP BY 1),
+o AS (SELECT file_name, body::JSON AS j FROM b WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+SELECT regexp_replace(file_name, '\\.json$', '') AS siren,
+  coalesce(json_array_length(j, '$.bilans'), 0)::INTEGER AS pdf_filings,
+  coalesce(json_array_length(j, '$.bilansSaisis'), 0)::INTEGER AS structured_filings,
+  coalesce([substr(x, 1, 4) FOR x IN json_extract_string(j, '$.bilansSaisis[*].dateCloture') IF x IS NOT NULL],
+           []::VARCHAR[]) AS years
+FROM o
+"""
+
+FIRST_LINE_ITEM_SQL = """
+WITH b AS (SELECT file_name, arg_max(body, (fetched_at, body)) AS body FROM filing_responses GROUP BY 1),
+o AS (SELECT file_name, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j FROM b),
+l AS (SELECT file_name, from_json(json_extract(j, '$.bilansSaisis[0].bilanSaisi.bilan.detail.pages[0].liasses'),
+                                  '[{"code": "VARCHAR", "m1": "VARCHAR"}]') AS items FROM o),
+h AS (SELECT file_name, trim(list_filter(items, lambda x: x.code = 'BJ')[1].m1) AS m1 FROM l)
+SELECT regexp_replace(file_name, '\\.json$', '') AS siren,
+  CASE WHEN regexp_full_match(m1, '[+-]?[0-9]+') THEN m1::BIGINT END AS value
+FROM h
+"""
+
 CATALOG = {
+    "first_line_item": FIRST_LINE_ITEM_SQL,
+    "filing_inventory": FILING_INVENTORY_SQL,
     "profile_table": PROFILE_TABLE_SQL,
     "missing_report": MISSING_REPORT_SQL,
     "prepare_requests": PREPARE_REQUESTS_SQL,
