@@ -679,7 +679,19 @@ SELECT regexp_replace(file_name, '\\.json$', '') AS siren,
 FROM h
 """
 
+PENDING_FILING_IDS_SQL = """
+WITH listed AS (SELECT unnest(json_extract_string(body::JSON, '$[*]')) AS x FROM id_lists
+                WHERE json_valid(body) AND json_type(body::JSON) = 'ARRAY'),
+cleaned AS (SELECT regexp_replace(trim(x), '\\.0$', '') AS v FROM listed WHERE x IS NOT NULL AND trim(x) <> ''),
+ids AS (SELECT siren FROM filings_store
+        UNION SELECT regexp_replace(file_name, '\\.json$', '') FROM filing_backups
+        UNION SELECT CASE WHEN length(v) < 9 THEN lpad(v, 9, '0') ELSE v END FROM cleaned)
+SELECT DISTINCT siren FROM companies
+WHERE siren IS NOT NULL AND siren NOT IN (SELECT siren FROM ids WHERE siren IS NOT NULL)
+"""
+
 CATALOG = {
+    "pending_filing_ids": PENDING_FILING_IDS_SQL,
     "first_line_item": FIRST_LINE_ITEM_SQL,
     "filing_inventory": FILING_INVENTORY_SQL,
     "profile_table": PROFILE_TABLE_SQL,
