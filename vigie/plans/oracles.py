@@ -690,7 +690,14 @@ SELECT DISTINCT siren FROM companies
 WHERE siren IS NOT NULL AND siren NOT IN (SELECT siren FROM ids WHERE siren IS NOT NULL)
 """
 
+BUILD_ACTIVITY_LOOKUP_SQL = """
+SELECT regexp_replace(code, '^[\\s\\x{0B}\\p{Z}\\x{FEFF}]+|[\\s\\x{0B}\\p{Z}\\x{FEFF}]+$', '', 'g') AS code_ape,
+  regexp_replace(label, '^[\\s\\x{0B}\\p{Z}\\x{FEFF}]+|[\\s\\x{0B}\\p{Z}\\x{FEFF}]+$', '', 'g') AS libelle_ape
+FROM activity_codes_raw WHERE code IS NOT NULL AND NOT contains(code, 'SECTION')
+"""
+
 CATALOG = {
+    "build_activity_lookup": BUILD_ACTIVITY_LOOKUP_SQL,
     "pending_filing_ids": PENDING_FILING_IDS_SQL,
     "first_line_item": FIRST_LINE_ITEM_SQL,
     "filing_inventory": FILING_INVENTORY_SQL,
