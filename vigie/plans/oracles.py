@@ -696,7 +696,20 @@ SELECT regexp_replace(code, '^[\\s\\x{0B}\\p{Z}\\x{FEFF}]+|[\\s\\x{0B}\\p{Z}\\x{
 FROM activity_codes_raw WHERE code IS NOT NULL AND NOT contains(code, 'SECTION')
 """
 
+COMPARE_DATASETS_SQL = """
+WITH c AS (SELECT table_name, column_name FROM information_schema.columns
+           WHERE table_name IN ('companies', 'register_extract')),
+o AS (SELECT a.table_name AS dataset, count(*) AS columns,
+        list(a.column_name ORDER BY a.column_name) FILTER (WHERE b.column_name IS NULL) AS only_here
+      FROM c a LEFT JOIN c b ON b.column_name = a.column_name AND b.table_name <> a.table_name GROUP BY 1),
+s AS (SELECT 'companies' AS dataset, count(*) AS rows, count(DISTINCT siren) AS distinct_ids FROM companies
+      UNION ALL SELECT 'register_extract', count(*), count(DISTINCT siren) FROM register_extract)
+SELECT o.dataset, s.rows, o.columns::INTEGER AS columns, s.distinct_ids, coalesce(o.only_here, []::VARCHAR[]) AS only_here
+FROM o JOIN s USING (dataset)
+"""
+
 CATALOG = {
+    "compare_datasets": COMPARE_DATASETS_SQL,
     "build_activity_lookup": BUILD_ACTIVITY_LOOKUP_SQL,
     "pending_filing_ids": PENDING_FILING_IDS_SQL,
     "first_line_item": FIRST_LINE_ITEM_SQL,
