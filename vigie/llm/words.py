@@ -7,7 +7,7 @@ about two megabytes, cut at white space.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +104,22 @@ def shingle_sets(texts: Sequence[str | None], size: int = 5) -> list[np.ndarray]
     A text with fewer than ``size`` words has its whole sequence as one shingle;
     a text without words has none.
     """
+    return [own for some in text_slices(texts) for own in _shingle_sets(some, size)]
+
+
+def text_slices(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
+    """The texts in groups of about SLICE_BYTES; a longer text stands alone."""
+    first, held = 0, 0
+    for k, text in enumerate(texts):
+        length = len(text) if text else 0
+        if held + length > SLICE_BYTES and k > first:
+            yield texts[first:k]
+            first, held = k, 0
+        held += length
+    yield texts[first:]
+
+
+def _shingle_sets(texts: Sequence[str | None], size: int) -> list[np.ndarray]:
     words = split_words(texts)
     windows = window_hashes(words.hashes, size)
     sets = []
