@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigie.llm import jaccard, sharding, warc
+from vigie.llm import decontaminate, jaccard, quality, sharding, topk, toxicity, warc
 from vigie.tables import read_table
 
 
@@ -22,3 +23,31 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight stable shards of the documents, with each row's slot in its shard."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shards=8)
+
+
+def _held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the labels of a held-out fifth."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~_held_out(F.col("doc_id")))
+    return toxicity.score_toxicity(documents, labels).select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score and the decision to keep or reject every document, learned without labels."""
+    return quality.score_quality(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, also with other numbers, names or units."""
+    return decontaminate.find_contamination(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                                            read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for each vector whose id is divisible by 20."""
+    return topk.exact_top_k(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0, 20)
