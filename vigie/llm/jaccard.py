@@ -285,3 +285,19 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5,
                    .select("set_id", F.coalesce("component_id", "first_doc").alias("component_id")), "classes")
     return described.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate class, with all its columns.
+
+    Rows are numbered first, so repeated and null doc_ids do no harm. Documents without words are
+    all kept.
+    """
+    spark = documents.sparkSession
+    folder = fresh_work_path(spark, "one-of-each")
+    row = "row" + "_" * max(len(name) for name in ["", *documents.columns])  # no column has this name
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
+    classes = jaccard_components(spark, numbered.select(F.col(row).alias("doc_id"), "text"), size, percent)
+    classes.where("doc_id != component_id").select(F.col("doc_id").alias(row)).write.parquet(f"{folder}/copies")
+    return numbered.join(spark.read.parquet(f"{folder}/copies"), row, "left_anti").drop(row)

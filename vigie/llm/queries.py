@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigie.llm import decontaminate, jaccard, quality, sharding, topk, toxicity, warc
+from vigie.llm import (decontaminate, jaccard, masked_lm, pieces, quality, sharding, token_counts, topk, toxicity,
+                       warc)
+from vigie.session import fresh_work_path
 from vigie.tables import read_table
 
 
@@ -51,3 +55,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors of highest inner product for each vector whose id is divisible by 20."""
     return topk.exact_top_k(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0, 20)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as SentencePiece pieces, and whether decoding gives its text back.
+
+    The piece file defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    model = pieces.PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
+
+
+def token_totals(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a newly loaded store.
+
+    The rank file defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names; its name is the version.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    version = os.path.basename(ranks_file)
+    store = fresh_work_path(spark, "token-store")
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "source", "lang"])
+    none = F.lit(None).cast("string")
+    changes = token_counts.count_tokens(documents, ranks_file, ["source", "lang"]).select(
+        F.lit("insert").alias("op"), "source", "lang", F.lit(version).alias("tokenizer"), F.col("n_tokens").alias("tokens"),
+        none.alias("old_source"), none.alias("old_lang"), none.alias("old_tokenizer"), F.lit(0).alias("old_tokens"))
+    token_counts.commit_batch(spark, store, "first-load", changes)
+    return token_counts.totals(spark, store)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked pseudo-likelihood of every document under a model of the whole corpus."""
+    return masked_lm.score_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

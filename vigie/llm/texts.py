@@ -24,21 +24,23 @@ def filter_by_text(rows: DataFrame, keep: Callable[[Texts], np.ndarray]) -> Data
     return rows.mapInArrow(run, rows.schema)
 
 
-def map_texts(rows: DataFrame, key: str, columns: str,
+def map_texts(rows: DataFrame, keys: str | Sequence[str], columns: str,
               describe: Callable[[Texts], tuple[np.ndarray | None, list[pa.Array]]]) -> DataFrame:
-    """Columns that the function makes of each batch of texts, beside the row's ``key``.
+    """Columns that the function makes of each batch of texts, beside the rows' ``keys``.
 
     It returns the columns named in ``columns`` (as a DDL string) and the places of the texts
-    that they belong to, or None for one row each. The key keeps its type.
+    that they belong to, or None for one row each. Keys keep their types.
     """
-    kind = dict(rows.dtypes)[key]
-    names = [part.split()[0] for part in columns.split(", ")]
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    kinds = dict(rows.dtypes)
+    names = [*keys, *(part.split()[0] for part in columns.split(", "))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, made = describe(batch.column("text").to_pylist())
-            keys = batch.column(key)
-            yield pa.RecordBatch.from_arrays([keys if places is None else keys.take(pa.array(places, pa.int64())), *made],
-                                             names=[key, *names])
+            own = [batch.column(key) for key in keys]
+            if places is not None:
+                own = [column.take(pa.array(places, pa.int64())) for column in own]
+            yield pa.RecordBatch.from_arrays([*own, *made], names=names)
 
-    return rows.select(key, "text").mapInArrow(run, f"`{key}` {kind}, {columns}")
+    return rows.select(*keys, "text").mapInArrow(run, ", ".join([*(f"`{key}` {kinds[key]}" for key in keys), columns]))
