@@ -23,16 +23,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from vigie.llm.components import connected_components
+from vigie.llm.texts import Texts, map_texts, text_parts
 from vigie.llm.words import mix, shingle_sets
 from vigie.session import fresh_work_path
 
 #: Index entries that a task gathers before it passes them on.
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 1_000_000
 #: Sets of one family that are compared at a time, and shingles in one product.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 4096
@@ -95,20 +96,14 @@ def index_entries(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.
 
 def describe_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """For each document: doc_id, n_shingles, set_id (null without words) and spare keys by role."""
-    def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for own in shingle_sets(batch["text"], size):
-                spare = {role: spare for role, _, spare in index_entries(own, percent)} if len(own) else {}
-                rows.append((len(own), set_identity(own) if len(own) else None, spare.get(0), spare.get(1)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "spare_0", "spare_1"],
-                               dtype=object).astype("Int64")  # not by way of floats, which round large ids
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    return documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
-        describe, "doc_id string, n_shingles long, set_id long, spare_0 long, spare_1 long"
-    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    def describe(texts: Texts) -> tuple[None, list[pa.Array]]:
+        rows = []
+        for own in shingle_sets(texts, size):
+            spare = {role: spare for role, _, spare in index_entries(own, percent)} if len(own) else {}
+            rows.append((len(own), set_identity(own) if len(own) else None, spare.get(0), spare.get(1)))
+        return None, [pa.array(column, pa.int64()) for column in zip(*rows)]
+
+    return map_texts(documents, "doc_id", "n_shingles long, set_id long, spare_0 long, spare_1 long", describe)
 
 
 def shared_keys(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -119,21 +114,22 @@ def shared_keys(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def pack(keys: list[np.ndarray], views: list[np.ndarray]) -> pd.DataFrame:
+    def pack(keys: list[np.ndarray], views: list[np.ndarray]) -> pa.RecordBatch:
         key, view = np.concatenate(keys), np.concatenate(views)
         part = (key >> np.uint64(1)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         key, view, part = key[order], view[order], part[order]
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         last = np.append(first[1:], len(part))
-        return pd.DataFrame({"part": part[first].astype(np.int64), "keys": [key[a:b].tobytes() for a, b in zip(first, last)],
-                             "views": [view[a:b].tobytes() for a, b in zip(first, last)]})
+        return pa.RecordBatch.from_pydict({"part": part[first].astype(np.int64),
+                                           "keys": [key[a:b].tobytes() for a, b in zip(first, last)],
+                                           "views": [view[a:b].tobytes() for a, b in zip(first, last)]})
 
-    def emit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         keys, views, held = [], [], 0
-        for batch in batches:
-            for own in shingle_sets(batch["text"], size):
+        for _, texts in text_parts(batches):
+            for own in shingle_sets(texts, size):
                 if len(own) == 0 or (name := set_identity(own)) in seen:
                     continue
                 seen.add(name)
@@ -161,7 +157,7 @@ def shared_keys(documents: DataFrame, size: int, percent: int) -> DataFrame:
         shared = n > 1
         return pd.DataFrame({"view": view, "key": key.view(np.int64), "n_sets": n, "leader": leader})[shared]
 
-    return (documents.select("text").mapInPandas(emit, "part long, keys binary, views binary")
+    return (documents.select("text").mapInArrow(emit, "part long, keys binary, views binary")
             .groupBy("part").applyInPandas(count, "view long, key long, n_sets long, leader long"))
 
 
@@ -222,8 +218,7 @@ def verify_families(members: DataFrame, percent: int) -> DataFrame:
             links += linking_pairs(family["set_id"].to_numpy(), sets, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (keyed.groupBy("bundle", "pair").applyInPandas(
-        lambda group: verify(group), "a long, b long"))
+    return (keyed.groupBy("bundle", "pair").applyInPandas(verify, "a long, b long"))
 
 
 def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -267,13 +262,14 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5,
                      .join(sets.select("set_id", "first_doc"), "set_id"), "members")
     wanted_docs = members.select("first_doc")
 
-    def shingles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [own for own in shingle_sets(batch["text"], size) if len(own)]
-            yield pd.DataFrame({"set_id": [set_identity(own) for own in found], "shingles": [own.tobytes() for own in found]})
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_parts(batches):
+            found = [own for own in shingle_sets(texts, size) if len(own)]
+            yield pa.RecordBatch.from_arrays([pa.array([set_identity(own) for own in found], pa.int64()),
+                                              pa.array([own.tobytes() for own in found], pa.binary())], names=["set_id", "shingles"])
 
     texts = documents.select("doc_id", "text").join(wanted_docs, F.col("doc_id").eqNullSafe(F.col("first_doc")), "left_semi")
-    found = texts.select("text").mapInPandas(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    found = texts.select("text").mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"])
     links = verify_families(members.drop("first_doc").join(found, "set_id"), percent)
     classes = connected_components(links)
 

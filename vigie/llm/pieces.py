@@ -20,7 +20,7 @@ from vigie.llm.words import text_slices
 
 MARKER = "▁"
 #: Distinct runs of characters whose segmentation a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Longer runs are segmented on their own, shorter ones side by side.
 SIDE_BY_SIDE_BYTES = 48
 

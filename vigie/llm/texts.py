@@ -10,16 +10,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 Texts = Sequence[str | None]
+#: Bytes of text that are turned into Python strings at a time; a longer text stands alone.
+PART_BYTES = 2 << 20
+
+
+def text_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The batches in parts of about PART_BYTES of ``text``, each with its texts."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size, dtype=np.int64) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if last > first:
+                some = batch.slice(first, last - first)
+                yield some, some.column("text").to_pylist()
 
 
 def filter_by_text(rows: DataFrame, keep: Callable[[Texts], np.ndarray]) -> DataFrame:
     """The rows for whose ``text`` the function says true; all columns unchanged."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(np.asarray(keep(batch.column("text").to_pylist()), bool)))
+        for part, texts in text_parts(batches):
+            yield part.filter(pa.array(np.asarray(keep(texts), bool)))
 
     return rows.mapInArrow(run, rows.schema)
 
@@ -36,9 +51,9 @@ def map_texts(rows: DataFrame, keys: str | Sequence[str], columns: str,
     names = [*keys, *(part.split()[0] for part in columns.split(", "))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, made = describe(batch.column("text").to_pylist())
-            own = [batch.column(key) for key in keys]
+        for part, texts in text_parts(batches):
+            places, made = describe(texts)
+            own = [part.column(key) for key in keys]
             if places is not None:
                 own = [column.take(pa.array(places, pa.int64())) for column in own]
             yield pa.RecordBatch.from_arrays([*own, *made], names=names)
