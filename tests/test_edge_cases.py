@@ -249,3 +249,16 @@ def test_ingest_register_csv_laws(spark, sf0001):
     assert first.count() == expected
     assert first.exceptAll(second).count() == 0
     assert all(t == "string" for c, t in first.dtypes if c not in ("line_no",))
+
+
+def test_wide_headers_and_files_landed_between_runs(spark, tmp_path):
+    from vigie.sources.register_csv import parse_register_lines
+    header = ";".join([*(f"c{i}" for i in range(70)), "siren"])
+    row = ";".join(["x"] * 70)
+    path = str(tmp_path / "lines")
+    schema = "file_name string, line_no long, line string"
+    spark.createDataFrame([("a", 1, header), ("a", 2, f"{row};000000001")], schema).write.parquet(path)
+    assert [r.siren for r in parse_register_lines(spark.read.parquet(path)).collect()] == ["000000001"]
+    spark.createDataFrame([("b", 1, "siren;name"), ("b", 2, "000000002;n")], schema).write.mode("append").parquet(path)
+    found = parse_register_lines(spark.read.parquet(path)).collect()
+    assert sorted(r.siren for r in found) == ["000000001", "000000002"]

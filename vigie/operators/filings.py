@@ -115,8 +115,8 @@ def filing_inventory(responses: DataFrame) -> DataFrame:
     years = F.transform(F.filter(dates, lambda d: d.isNotNull()), lambda d: F.substring(d, 1, 4))
     return parsed.select(
         F.regexp_replace(F.col("file_name"), r"\.json$", "").alias("siren"),
-        F.coalesce(F.size(F.col("doc.bilans")), F.lit(0)).cast("int").alias("pdf_filings"),
-        F.coalesce(F.size(F.col("doc.bilansSaisis")), F.lit(0)).cast("int").alias("structured_filings"),
+        F.size(F.coalesce(F.col("doc.bilans"), F.array())).cast("int").alias("pdf_filings"),
+        F.size(F.coalesce(F.col("doc.bilansSaisis"), F.array())).cast("int").alias("structured_filings"),
         years.alias("years"))
 
 

@@ -8,7 +8,6 @@ none, so that laptop runs and tests still have somewhere to write.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,11 +41,13 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one if unset."""
+    """Return the session's checkpoint folder; a local session without one gets a private folder."""
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="vigie-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if not spark.sparkContext.getCheckpointDir():
@@ -64,15 +65,7 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-supported file system."""
-    if is_local_path(path):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_blank
+from ..session import fresh_work_path
 
 REGISTER_CSV_COLUMNS = [
     "siren", "denominationunitelegale", "datecreationunitelegale", "datedebutunitelegale",
@@ -25,33 +26,34 @@ REGISTER_CSV_COLUMNS = [
     "coderegionetablissement", "geolocetablissement",
 ]
 
-MAX_FIELDS = 64  # fields parsed per line; later fields are dropped like any extra field
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def _fields(line):
-    schema = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _fields(line, width: int):
+    schema = ", ".join(f"f{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, {**CSV_OPTIONS, "maxColumns": str(max(width, 20480))})
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
-def parse_register_lines(lines: DataFrame, columns: Sequence[str] = REGISTER_CSV_COLUMNS,
-                         broadcast_files: int = 100_000) -> DataFrame:
+def parse_register_lines(lines: DataFrame, columns: Sequence[str] = REGISTER_CSV_COLUMNS) -> DataFrame:
     """One all-string row per non-blank, non-header line; missing fields are ''.
 
-    One aggregate gives each file's header line; it is joined back once on
-    ``file_name``. With up to ``broadcast_files`` files the header table is
-    broadcast, so a file holding most of the lines never lands in one task;
-    beyond that the shuffled join relies on adaptive skew splitting.
+    One aggregate writes each file's header line to a work table of its own for
+    this run, so files landed later are seen by the next run. Lines are split into as many
+    fields as the widest header has. Spark broadcasts the header table when it
+    is small; otherwise the shuffled join relies on adaptive skew splitting.
     """
-    hdr = lines.groupBy("file_name").agg(F.min("line_no").alias("_hdr_no"),
-                                         F.min_by("line", "line_no").alias("_header"))
-    names = F.transform(_fields(F.regexp_replace(F.col("_header"), "^\ufeff", "")), lambda x: F.trim(x))
-    hdr = hdr.select(F.col("file_name").alias("_hf"), "_hdr_no", names.alias("_names")).persist()
-    side = F.broadcast(hdr) if hdr.count() <= broadcast_files else hdr
+    spark = lines.sparkSession
+    path = fresh_work_path(spark, "register-headers")
+    (lines.groupBy("file_name").agg(F.min("line_no").alias("_hdr_no"), F.min_by("line", "line_no").alias("_header"))
+     .write.parquet(path))
+    stored = spark.read.parquet(path)
+    width = stored.agg(F.max(F.size(F.split("_header", CSV_OPTIONS["sep"])))).first()[0] or 1
+    names = F.transform(_fields(F.regexp_replace(F.col("_header"), "^\ufeff", ""), width), lambda x: F.trim(x))
+    side = stored.select(F.col("file_name").alias("_hf"), "_hdr_no", names.alias("_names"))
     body = lines.join(side, lines["file_name"] == F.col("_hf"))
     body = body.where((F.col("line_no") != F.col("_hdr_no")) & ~is_blank(F.col("line")))
-    parsed = body.withColumn("_f", _fields(F.col("line")))
+    parsed = body.withColumn("_f", _fields(F.col("line"), width))
     out = [F.col("file_name"), F.col("line_no")]
     for c in columns:
         pos = F.array_position(F.col("_names"), F.lit(c))
