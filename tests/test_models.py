@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import factorial
+
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from vigie.ml import metrics as M
-from vigie.ml.aft import AFTBoostModel, AFTParams, best_constant, fit_aft_boost
+from vigie.ml import boosting as B
+from vigie.ml import trees as T
+from vigie.ml.aft import best_constant
 from vigie.plans import features as FE
 from vigie.plans import models as MO
 
@@ -20,17 +26,16 @@ def rows(spark, sf0001):
 
 def test_boosting_beats_the_best_constant(spark, rows, tmp_path):
     data, _ = rows
-    model = fit_aft_boost(data, AFTParams(rounds=15, rate=0.3), features="fv", time="age", event="closed")
-    pred = model.predict_mu(data, "fv").withColumn("sigma", F.lit(1.5))
+    model = B.fit_boosted(data, [B.BoostParams(rounds=15, rate=0.3)], None, "fv", "age", "closed")[0]
+    pred = model.predict(data, "fv").withColumn("sigma", F.lit(1.5))
     fitted = M.aft_nloglik(pred).collect()[0].nloglik
-    base = best_constant(data.select(F.col("age").alias("time"), F.col("closed").alias("event"),
-                                     F.lit(1.0).alias("w")), AFTParams())
+    base = best_constant(data)
     constant = M.aft_nloglik(pred.withColumn("mu", F.lit(base))).collect()[0].nloglik
     assert fitted < constant
     assert M.concordance_index(pred).collect()[0].c_index > 0.55
     path = str(tmp_path / "aft")
     model.save(path)
-    again = AFTBoostModel.load(spark, path).predict_mu(data, "fv")
+    again = B.BoostedTrees.load(spark, path).predict(data, "fv")
     diff = pred.select("siren", F.col("mu").alias("a")).join(again.select("siren", F.col("mu").alias("b")), "siren")
     assert diff.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
 
@@ -55,7 +60,7 @@ def test_batch_and_request_paths_agree(spark, sf0001):
     cols = feature_columns(bundle.spec, F.lit(2), F.lit(None).cast("string"), F.lit(0), F.lit(bundle.spec.sectors[0]),
                            F.lit(1), F.lit(3.0), dept_rate=F.lit(0.3))
     batch = spark.range(1).select(array_to_vector(F.array(*cols)).alias("fv"))
-    via_batch = bundle.model.predict_mu(batch, "fv").collect()[0].mu
+    via_batch = bundle.model.predict(batch, "fv").collect()[0].mu
     assert round(via_batch, 4) == via_request
 
 
@@ -66,15 +71,59 @@ def test_forest_risks_are_monotone(spark, sf0001):
                      | (F.col("risk_1y") < 0) | (F.col("risk_3y") > 100)).count() == 0
 
 
-def test_contributions_add_up(spark, sf0001):
-    from vigie.ml import trees as T
-    bundle, path = MO.survival_bundle(spark, sf0001, rounds=5, rate=0.3)
-    nodes = T.node_table(spark, f"{path}/model/ensemble")
-    imp = T.feature_importance(nodes, bundle.spec.names(), "split", 5).collect()
-    assert [r.rank for r in imp] == sorted(r.rank for r in imp)
+def test_one_task_and_many_partitions_grow_the_same_trees(rows, monkeypatch):
+    data, _ = rows
+    trials = [B.BoostParams(rounds=4, rate=0.3), B.BoostParams(rounds=3, rate=0.2, depth=2, distribution="normal")]
+    alone = B.fit_boosted(data, trials, data, "fv", "age", "closed")
+    monkeypatch.setattr(B, "ROWS_PER_PARTITION", 400)
+    spread = B.fit_boosted(data, trials, data, "fv", "age", "closed")
+    for a, b in zip(alone, spread):
+        assert a.history == pytest.approx(b.history) and a.history == sorted(a.history, reverse=True)
+        assert a.nodes["gain"] == pytest.approx(b.nodes["gain"])
+
+
+def test_gradients_match_the_slope_of_the_loss():
+    margin, time, event = np.linspace(-3, 5, 9), np.full(9, 1.2), np.arange(9) % 2
+    for distribution in ("logistic", "normal", "bernoulli"):
+        p = B.BoostParams(distribution=distribution)
+        loss = [B.newton_terms(margin + d, time, event, p)[2] for d in (-1e-5, 1e-5)]
+        slope = [B.newton_terms(margin + d, time, event, p)[0] for d in (-1e-5, 1e-5)]
+        g, h, _ = B.newton_terms(margin, time, event, p)
+        assert g == pytest.approx((loss[1] - loss[0]) / 2e-5, abs=1e-5)
+        assert h == pytest.approx((slope[1] - slope[0]) / 2e-5, abs=1e-5)
+
+
+def test_contributions_are_shapley_values(spark, sf0001):
+    # a tree that asks for feature 0 twice on one path
+    nodes = {"feature": np.array([[0, 1, -1, 0, -1, -1, -1] + [-1] * 8]),
+             "threshold": np.array([[5.0, 1.0, 0, 2.0, 0, 0, 0] + [0.0] * 8]),
+             "value": np.array([[0, 0, 7.0, 0, 3.0, 0, 0, 1.0, -4.0] + [0.0] * 6]),
+             "cover": np.array([[10.0, 6, 4, 4, 2, 0, 0, 1, 3] + [0.0] * 6])}
+    model = B.BoostedTrees(nodes, 0.0, B.BoostParams(rate=0.5))
+
+    def worth(x, known, node=0):
+        f = nodes["feature"][0, node]
+        if f < 0:
+            return 0.5 * nodes["value"][0, node]
+        left, right = 2 * node + 1, 2 * node + 2
+        if f in known:
+            return worth(x, known, left if x[f] <= nodes["threshold"][0, node] else right)
+        a, b = nodes["cover"][0, left], nodes["cover"][0, right]
+        return (a * worth(x, known, left) + b * worth(x, known, right)) / (a + b)
+
+    x = np.array([[f, g, 9.0] for f in (1.0, 3.0, 6.0) for g in (0.0, 2.0)])
+    found = T.contributions(x, T.leaf_tables(model))
+    for row, got in zip(x, found):
+        for j in range(3):
+            others = [i for i in range(3) if i != j]
+            want = sum(factorial(k) * factorial(2 - k) / 6 * (worth(row, {*s, j}) - worth(row, set(s)))
+                       for k in range(3) for s in combinations(others, k))
+            assert got[j] == pytest.approx(want)
+    bundle, _ = MO.survival_bundle(spark, sf0001, rounds=5, rate=0.3)
     summary = MO.shap_importance(spark, sf0001, rounds=5, rate=0.3)
     assert summary.count() == len(bundle.spec.names())
-    assert summary.where(F.col("mean_abs_contribution") < 0).count() == 0
+    ranks = [r.rank for r in MO.feature_importance(spark, sf0001, "split", 5, rounds=5, rate=0.3).collect()]
+    assert sorted(ranks) == [1, 2, 3, 4, 5]
 
 
 def test_classifier_and_age_scenarios(spark, sf0001):

@@ -1,43 +1,29 @@
-"""Tree-ensemble introspection: node tables, split importance and per-company contributions.
-
-A saved Spark ML tree ensemble is Parquet with one row per node (prediction,
-gain, children, split), so importance is a ``groupBy`` over that table. Per-company
-contributions follow each company's path through every tree and credit each
-split's feature with the change in node value (the path attribution of
-Saabas); per company they add up to the prediction minus the ensemble's root
-value. The node table is bounded by the model size (trees x 2^depth nodes), not
-by the data, so it is broadcast to an Arrow-batched ``mapInPandas`` that walks
-all trees for a whole batch of companies at once with NumPy.
+"""What drives a fitted tree ensemble: split importance and Shapley contributions.
+
+Contributions are the Shapley values of the tree's expected prediction when only some features are known (an
+unknown feature follows both branches by their share of the training weight). A leaf's part of that game depends
+only on which of the few features on its path point to it, so the values for all such patterns are tabulated once
+per leaf, and a row looks its own up. Leaves are bounded by the model, not the data. Companies are first counted
+by profile, since many share one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import factorial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def node_table(spark: SparkSession, ensemble_path: str) -> DataFrame:
-    """One row per node of a saved tree ensemble, with the tree weight."""
-    nodes = spark.read.parquet(f"{ensemble_path}/data")
-    # tree metadata rows are (tree id, tree metadata JSON, tree weight)
-    weights = spark.read.parquet(f"{ensemble_path}/treesMetadata").select(
-        F.col("_1").alias("treeID"), F.col("_3").alias("weight"))
-    return nodes.join(weights, "treeID").select(
-        "treeID", "weight", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.gain").alias("gain"), F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"), F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
+from .boosting import BoostedTrees
 
 
 def feature_importance(nodes: DataFrame, names: Sequence[str], kind: str = "gain", n: int = 20) -> DataFrame:
     """Features ranked by mean split gain ('gain') or by number of splits ('split')."""
-    spark = nodes.sparkSession
-    name_df = spark.createDataFrame(list(enumerate(names)), "feature int, name string")
-    per = (nodes.where(F.col("left") >= 0).groupBy("feature")
+    name_df = _names(nodes.sparkSession, names)
+    per = (nodes.where(F.col("feature") >= 0).groupBy("feature")
            .agg(F.avg("gain").alias("mean_gain"), F.count(F.lit(1)).alias("splits")))
     per = per.join(F.broadcast(name_df), "feature", "right").fillna({"mean_gain": 0.0, "splits": 0})
     key = F.col("mean_gain") if kind == "gain" else F.col("splits")
@@ -46,61 +32,70 @@ def feature_importance(nodes: DataFrame, names: Sequence[str], kind: str = "gain
     return out.select("rank", F.col("name").alias("feature"), "mean_gain", F.col("splits").cast("long"))
 
 
-def _pack(rows) -> dict:
-    """Node arrays indexed by (tree, node id)."""
-    trees = sorted({r["treeID"] for r in rows})
-    index = {t: i for i, t in enumerate(trees)}
-    size = max(r["id"] for r in rows) + 1
-    shape = (len(trees), size)
-    pack = {k: np.zeros(shape) for k in ("prediction", "threshold")}
-    pack.update({k: np.full(shape, -1, dtype=np.int64) for k in ("left", "right", "feature")})
-    weight = np.zeros(len(trees))
-    for r in rows:
-        i, j = index[r["treeID"]], r["id"]
-        pack["prediction"][i, j] = r["prediction"]
-        pack["left"][i, j] = r["left"]
-        pack["right"][i, j] = r["right"]
-        pack["feature"][i, j] = r["feature"] if r["left"] >= 0 else -1
-        pack["threshold"][i, j] = r["threshold"] if r["threshold"] is not None else 0.0
-        weight[i] = r["weight"]
-    pack["weight"] = weight
-    return pack
-
-
-def contributions_summary(rows: DataFrame, nodes: DataFrame, names: Sequence[str], features: str = "features"
+def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(list(enumerate(names)), "feature int, name string")
+
+
+def _shapley_table(shares: np.ndarray, value: float) -> np.ndarray:
+    """Contribution of each path feature to a leaf, for every pattern of features that point to it."""
+    k = len(shares)
+    bits = (np.arange(2 ** k)[:, None] >> np.arange(k)) & 1
+    size = bits.sum(axis=1)
+    # worth[p, s]: the leaf's part of the prediction for pattern p when the features in s are known
+    worth = value * np.where(bits[None], bits[:, None], shares).prod(axis=2)
+    joins = [factorial(max(s - 1, 0)) * factorial(k - max(s, 1)) / factorial(k) for s in size]
+    stays = [factorial(s) * factorial(max(k - s - 1, 0)) / factorial(k) for s in size]
+    return worth @ np.where(bits == 1, np.array(joins)[:, None], -np.array(stays)[:, None])
+
+
+def leaf_tables(model: BoostedTrees) -> list[tuple[list[int], list[tuple[int, int, float, bool]], np.ndarray]]:
+    """Per leaf: its path features, the conditions on its path as (position, feature, threshold, holds), its table."""
+    found = []
+    for feature, threshold, value, cover in zip(*(model.nodes[k] for k in ("feature", "threshold", "value", "cover"))):
+        open_nodes = [(0, {}, [])]
+        while open_nodes:
+            node, shares, path = open_nodes.pop()
+            f = int(feature[node])
+            if f >= 0:
+                for child, holds in ((2 * node + 1, True), (2 * node + 2, False)):
+                    share = cover[child] / (cover[2 * node + 1] + cover[2 * node + 2])
+                    open_nodes.append((child, {**shares, f: shares.get(f, 1.0) * share},
+                                       [*path, (f, float(threshold[node]), holds)]))
+            elif path:
+                used = list(shares)
+                found.append((used, [(used.index(f), f, t, holds) for f, t, holds in path],
+                              _shapley_table(np.array(list(shares.values())), model.params.rate * value[node])))
+    return found
+
+
+def contributions(x: np.ndarray, leaves: list) -> np.ndarray:
+    """Shapley contribution of every feature (columns) to the prediction of every row."""
+    out = np.zeros(x.shape)
+    for used, path, table in leaves:
+        pattern = np.full(len(x), 2 ** len(used) - 1)
+        for position, feature, threshold, holds in path:
+            pattern &= ~(((x[:, feature] <= threshold) != holds).astype(np.int64) << position)
+        out[:, used] += table[pattern]
+    return out
+
+
+def contributions_summary(rows: DataFrame, model: BoostedTrees, names: Sequence[str], features: str = "features"
                           ) -> DataFrame:
-    """Mean absolute contribution of each feature over ``rows`` (array<double> features)."""
-    spark = rows.sparkSession
-    packed = spark.sparkContext.broadcast(_pack(nodes.collect()))
-    n_feat = len(names)
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = packed.value
-        n_trees = p["weight"].shape[0]
+    """Mean absolute contribution of each feature over ``rows`` (array<double> features; nulls count as 0)."""
+    leaves = rows.sparkSession.sparkContext.broadcast(leaf_tables(model))
+    width = len(names)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.vstack(batch[features].to_numpy()) if len(batch) else np.zeros((0, n_feat))
-            contrib = np.zeros((len(batch), n_feat))
-            rows_idx = np.arange(len(batch))
-            for t in range(n_trees):
-                node = np.zeros(len(batch), dtype=np.int64)
-                while True:
-                    feat = p["feature"][t, node]
-                    inner = feat >= 0
-                    if not inner.any():
-                        break
-                    go_left = x[rows_idx, np.where(inner, feat, 0)] <= p["threshold"][t, node]
-                    child = np.where(go_left, p["left"][t, node], p["right"][t, node])
-                    child = np.where(inner, child, node)
-                    delta = (p["prediction"][t, child] - p["prediction"][t, node]) * p["weight"][t]
-                    np.add.at(contrib, (rows_idx[inner], feat[inner]), delta[inner])
-                    node = child
-            yield pd.DataFrame({"feature": np.arange(n_feat), "abs_sum": np.abs(contrib).sum(axis=0),
-                                "rows": np.full(n_feat, len(batch))})
-
-    sums = rows.select(features).mapInPandas(walk, "feature int, abs_sum double, rows long")
-    per = sums.groupBy("feature").agg((F.sum("abs_sum") / F.sum("rows")).alias("mean_abs_contribution"))
-    name_df = spark.createDataFrame(list(enumerate(names)), "feature int, name string")
-    out = per.join(F.broadcast(name_df), "feature")
+            if len(batch):
+                weight = batch["n"].to_numpy(float)
+                parts = np.abs(contributions(np.vstack(batch["x"].to_numpy()), leaves.value))
+                yield pd.DataFrame({"feature": np.arange(width), "total": weight @ parts, "n": weight.sum()})
+
+    profiles = rows.groupBy(F.transform(features, lambda v: F.coalesce(v, F.lit(0.0))).alias("x")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per = profiles.mapInPandas(add_up, "feature int, total double, n double").groupBy("feature").agg(
+        (F.sum("total") / F.sum("n")).alias("mean_abs_contribution"))
     win = Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))
-    return out.select(F.row_number().over(win).alias("rank"), F.col("name").alias("feature"),
-                      "mean_abs_contribution")
+    return per.join(F.broadcast(_names(rows.sparkSession, names)), "feature").select(
+        F.row_number().over(win).alias("rank"), F.col("name").alias("feature"), "mean_abs_contribution")

@@ -11,10 +11,9 @@ from __future__ import annotations
 import logging
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +22,14 @@ from ..functions.numeric import round_half_even
 from ..ml import forest as RF
 from ..ml import metrics as M
 from ..ml import trees as T
-from ..ml.aft import AFTParams, best_constant, fit_aft_boost
+from ..ml.aft import best_constant
+from ..ml.boosting import BoostedTrees, BoostParams, fit_boosted
 from ..ml.bundle import SurvivalBundle, bundle_path, is_complete
-from ..ml.logit import LogitBoostModel, LogitParams, fit_logit_boost
 from ..operators import features as E
 from ..operators import ranking as W
 from ..operators import relational as J
 from ..operators.scoring import HORIZONS, master_from_mu
-from ..session import fresh_work_path, path_exists
+from ..session import fresh_work_path
 from ..tables import MASTER_COLUMNS, companies, read_table
 
 LOG = logging.getLogger(__name__)
@@ -62,24 +61,25 @@ def _fit_spec(train: DataFrame, preset: str, comp: DataFrame) -> E.FeatureSpec:
 
 
 def _train_survival(spark: SparkSession, data_dir: str, path: str, params: dict) -> SurvivalBundle:
-    p = AFTParams(**{**SURVIVAL_DEFAULTS, **params})
+    p = BoostParams(**{**SURVIVAL_DEFAULTS, **params})
     rows = survival_rows(spark, data_dir).persist()
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "base", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
-    model = fit_aft_boost(_vectors(train, spec), p, features="fv", time="age", event="closed")
-    hold = model.predict_mu(_vectors(rows.where(F.col("split") == "test"), spec), "fv")
+    model = fit_boosted(_vectors(train, spec), [p], features="fv", time="age", event="closed")[0]
+    hold = model.predict(_vectors(rows.where(F.col("split") == "test"), spec), "fv")
     hold = hold.select("siren", "mu", "age", "closed", F.lit(p.sigma).alias("sigma")).persist()
     c = M.concordance_index(hold).collect()[0]
     nll = M.aft_nloglik(hold, p.distribution).collect()[0]
     # the strongest constant baseline: the single mu that best fits the hold-out itself
-    const_rows = hold.select(F.col("age").alias("time"), F.col("closed").alias("event"), F.lit(1.0).alias("w"))
-    const_mu = best_constant(const_rows, p)
+    const_mu = best_constant(hold, p.sigma, p.distribution)
     const = M.aft_nloglik(hold.withColumn("mu", F.lit(const_mu)), p.distribution).collect()[0]
     report = {"holdout_c_index": c["c_index"], "holdout_nloglik": nll["nloglik"], "holdout_rows": nll["rows"],
               "constant_nloglik": const["nloglik"]}
     LOG.info("survival model: %s", report)
     bundle = SurvivalBundle(model, spec, rows.select("siren", "split"), report)
     bundle.save(spark, path)
+    hold.unpersist()
+    rows.unpersist()
     return SurvivalBundle.load(spark, path)
 
 
@@ -95,7 +95,7 @@ def train_survival_model(spark: SparkSession, data_dir: str, **params) -> DataFr
     """Fit (or reuse) the boosted AFT model and return log-time predictions for the hold-out companies."""
     bundle, _ = survival_bundle(spark, data_dir, **params)
     rows = _dedup(spark, data_dir).join(bundle.holdout.where(F.col("split") == "test"), "siren")
-    return bundle.model.predict_mu(_vectors(rows, bundle.spec), "fv").select("siren", "mu")
+    return bundle.model.predict(_vectors(rows, bundle.spec), "fv").select("siren", "mu")
 
 
 def survival_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -110,7 +110,7 @@ def score_portfolio(spark: SparkSession, data_dir: str, output: str | None = Non
     """Score every open company with the saved model and publish the 22-column master table."""
     bundle, _ = survival_bundle(spark, data_dir, **params)
     dedup = _dedup(spark, data_dir)
-    mu = bundle.model.predict_mu(_vectors(dedup.where(F.col("closed") == 0), bundle.spec), "fv").select("siren", "mu")
+    mu = bundle.model.predict(_vectors(dedup.where(F.col("closed") == 0), bundle.spec), "fv").select("siren", "mu")
     scored = dedup.join(mu, "siren", "left").withColumn("sigma", F.lit(bundle.sigma))
     master = master_from_mu(scored)
     out = output or fresh_work_path(spark, "master")
@@ -127,7 +127,7 @@ def request_features(prepared: DataFrame, spec: E.FeatureSpec) -> DataFrame:
 
 def score_request_rows(prepared: DataFrame, bundle: SurvivalBundle) -> DataFrame:
     """Log-time (4 decimals), horizon risks (2 decimals) and status for prepared requests."""
-    pred = bundle.model.predict_mu(request_features(prepared, bundle.spec), "fv")
+    pred = bundle.model.predict(request_features(prepared, bundle.spec), "fv")
     mu = round_half_even(F.col("mu"), 4)
     sigma = F.lit(bundle.sigma)
     out = pred.select("request_id", mu.alias("mu"), sigma.alias("sigma"))
@@ -159,7 +159,7 @@ def sector_league(spark: SparkSession, data_dir: str, cap: float = 4.6, **params
     cols = E.feature_columns(spec, F.lit(float(med_band)), F.lit(None).cast("string"), F.lit(0),
                              F.col("sector_code"), F.lit(0), F.lit(0.0), dept_rate=F.lit(float(med_rate)))
     prof = sectors.withColumn("fv", array_to_vector(F.array(*cols)))
-    pred = bundle.model.predict_mu(prof, "fv").select("sector_code", "mu")
+    pred = bundle.model.predict(prof, "fv").select("sector_code", "mu")
     rank = F.row_number().over(Window.orderBy("mu", "sector_code"))
     return pred.select("sector_code", "mu", F.exp(F.least(F.col("mu"), F.lit(cap))).alias("life_years"),
                        rank.alias("rank"))
@@ -168,16 +168,15 @@ def sector_league(spark: SparkSession, data_dir: str, cap: float = 4.6, **params
 def feature_importance(spark: SparkSession, data_dir: str, kind: str = "gain", n: int = 20, **params) -> DataFrame:
     """The survival model's features by mean split gain (or split count), top ``n``."""
     bundle, path = survival_bundle(spark, data_dir, **params)
-    nodes = T.node_table(spark, f"{path}/model/ensemble")
+    nodes = spark.read.parquet(f"{path}/model/nodes")
     return T.feature_importance(nodes, bundle.spec.names(), kind, n)
 
 
 def shap_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Mean absolute per-company path contribution of each feature to the survival model's log-time."""
-    bundle, path = survival_bundle(spark, data_dir, **params)
-    nodes = T.node_table(spark, f"{path}/model/ensemble")
+    """Mean absolute Shapley contribution per company of each feature to the survival model's log-time."""
+    bundle, _ = survival_bundle(spark, data_dir, **params)
     rows = E.company_features(_dedup(spark, data_dir).where(F.col("age") > 0), bundle.spec)
-    return T.contributions_summary(rows, nodes, bundle.spec.names())
+    return T.contributions_summary(rows, bundle.model, bundle.spec.names())
 
 
 # ---- survival forest baseline -------------------------------------------------------------------
@@ -202,40 +201,40 @@ def fit_survival_forest(spark: SparkSession, data_dir: str, trees: int = 50, dep
 
 # ---- closure classifier -------------------------------------------------------------------------
 
-# At least 4 rows per leaf stands for a minimum child weight of 1 in Hessian units (p(1 - p) <= 1/4).
-CLASSIFIER_DEFAULTS = {"rounds": 1000, "depth": 6, "rate": 0.05, "patience": 20, "min_rows_per_leaf": 4}
+CLASSIFIER_DEFAULTS = {"distribution": "bernoulli", "rounds": 1000, "depth": 6, "rate": 0.05, "patience": 20}
 
 
-def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dict) -> tuple:
-    p = LogitParams(**{**CLASSIFIER_DEFAULTS, **params})
+def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dict) -> None:
     dedup = _dedup(spark, data_dir)
     rows = dedup.join(W.split_dataset(dedup, W.THREE_WAY, SPLIT_SEED), "siren").persist()
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "with_age", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
-    model = fit_logit_boost(_vectors(train, spec), _vectors(rows.where(F.col("split") == "validation"), spec), p,
-                            features="fv", label="closed")
-    model.ensemble.write().overwrite().save(f"{path}/model")
+    model = fit_boosted(_vectors(train, spec), [BoostParams(**{**CLASSIFIER_DEFAULTS, **params})],
+                        _vectors(rows.where(F.col("split") == "validation"), spec), "fv", event="closed")[0]
+    model.save(f"{path}/model")
     test = _vectors(rows.where(F.col("split") == "test"), spec)
-    auc = M.roc_auc(model.predict_proba(test, "fv"), "closed", F.col("probability")).collect()[0]["auc"]
-    LOG.info("closure classifier: test AUC %s, %d trees", auc, model.trees)
+    auc = M.roc_auc(_classify(model, test), "closed", F.col("probability")).first()["auc"]
+    LOG.info("closure classifier: test AUC %s, %d trees", auc, model.size)
     rows.select("siren", "split").write.mode("overwrite").parquet(f"{path}/split")
-    meta = {"spec": spec.to_json(), "test_auc": float(auc if auc is not None else math.nan), "base": model.base,
-            "trees": model.trees}
+    rows.unpersist()
+    meta = {"spec": spec.to_json(), "test_auc": float(auc if auc is not None else math.nan)}
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-    return model, spec, spark.read.parquet(f"{path}/split"), auc
 
 
-def classifier_bundle(spark: SparkSession, data_dir: str, **params) -> tuple:
+def classifier_bundle(spark: SparkSession, data_dir: str, **params) -> tuple[BoostedTrees, E.FeatureSpec, DataFrame,
+                                                                              float]:
+    """The saved classifier, its features, split and test AUC, trained on first use."""
     path = bundle_path(spark, "classifier", data_dir, {**CLASSIFIER_DEFAULTS, **params})
-    if is_complete(spark, path):
-        meta = spark.read.json(f"{path}/meta").collect()[0]
-        model = LogitBoostModel(GBTRegressionModel.load(f"{path}/model"), meta["base"], meta["trees"])
-        return model, E.FeatureSpec.from_json(meta["spec"]), spark.read.parquet(f"{path}/split"), meta["test_auc"]
-    return _train_classifier(spark, data_dir, path, params)
+    if not is_complete(spark, path):
+        _train_classifier(spark, data_dir, path, params)
+    meta = spark.read.json(f"{path}/meta").first()
+    return (BoostedTrees.load(spark, f"{path}/model"), E.FeatureSpec.from_json(meta["spec"]),
+            spark.read.parquet(f"{path}/split"), float(meta["test_auc"]))
 
 
-def _classify(model: LogitBoostModel, rows: DataFrame) -> DataFrame:
-    return model.predict_proba(rows, "fv")
+def _classify(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    return model.predict(rows, "fv", "_margin").withColumn(
+        "probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_margin")))).drop("_margin")
 
 
 def classifier_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -276,42 +275,40 @@ def age_scenarios(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 # ---- hyperparameter search ----------------------------------------------------------------------
 
-def tune_survival_model(spark: SparkSession, data_dir: str, trials: int = 30, max_rounds: int = 30,
-                        patience: int = 5, parallelism: int = 8, seed: int = 42) -> DataFrame:
-    """Random search over depth, learning rate and sigma, scored by validation likelihood.
+def _search_space(trials: int, rounds: int, patience: int, seed: int) -> list[BoostParams]:
+    rng = random.Random(seed)
+    return [BoostParams(rounds=rounds, patience=patience, seed=seed, depth=rng.randint(3, 6),
+                        rate=math.exp(rng.uniform(math.log(0.03), math.log(0.3))), sigma=rng.uniform(0.6, 1.8),
+                        l2=math.exp(rng.uniform(math.log(0.1), math.log(10))), min_child_weight=rng.uniform(0.5, 10),
+                        row_share=rng.uniform(0.6, 1.0), feature_share=rng.uniform(0.6, 1.0)) for _ in range(trials)]
+
 
-    Trials run concurrently (Spark schedules jobs from several threads) with
-    early stopping; the best one is refitted on training plus validation data
-    and saved as a bundle. Returns the trial table, best first.
+TUNED = ("depth", "rate", "sigma", "l2", "min_child_weight", "row_share", "feature_share")
+
+
+def tune_survival_model(spark: SparkSession, data_dir: str, trials: int = 30, rounds: int = 1000, patience: int = 20,
+                        seed: int = 42) -> DataFrame:
+    """Random search over tree, penalty, sampling and noise settings, scored by validation likelihood.
+
+    All trials grow in the same Spark jobs, each until its validation loss stops improving. The best one is
+    refitted on training plus validation data and saved as a bundle. Returns the trial table, best first.
     """
     rows = survival_rows(spark, data_dir, W.THREE_WAY).persist()
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "base", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
-    tr = _vectors(train, spec).select("fv", "age", "closed").persist()
-    va = _vectors(rows.where(F.col("split") == "validation"), spec).select("fv", "age", "closed").persist()
-    rng = random.Random(seed)
-    space = [{"depth": rng.randint(3, 6), "rate": math.exp(rng.uniform(math.log(0.03), math.log(0.3))),
-              "sigma": rng.uniform(0.6, 1.8)} for _ in range(trials)]
-
-    def run(i: int) -> tuple:
-        p = AFTParams(rounds=max_rounds, early_stopping_rounds=patience, **space[i])
-        model = fit_aft_boost(tr, p, valid=va, features="fv", time="age", event="closed")
-        best = min(model.history) if model.history else math.nan
-        return (i, space[i]["depth"], space[i]["rate"], space[i]["sigma"], model.ensemble.getNumTrees, best)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, range(trials)))
-    table = spark.createDataFrame(results, "trial int, depth int, rate double, sigma double, rounds int, "
-                                           "valid_nloglik double")
-    best = min(results, key=lambda r: r[5])
-    params = {"depth": best[1], "rate": best[2], "sigma": best[3], "rounds": best[4]}
-    path = bundle_path(spark, "survival-tuned", data_dir, params)
+    space = _search_space(trials, rounds, patience, seed)
+    models = fit_boosted(_vectors(train, spec), space, _vectors(rows.where(F.col("split") == "validation"), spec),
+                         "fv", "age", "closed")
+    losses = [min(m.history) for m in models]
+    best = min(range(trials), key=lambda i: losses[i])
+    chosen = replace(space[best], rounds=models[best].size, patience=None)
+    path = bundle_path(spark, "survival-tuned", data_dir, asdict(chosen))
     if not is_complete(spark, path):
-        both = rows.where(F.col("split") != "test")
-        model = fit_aft_boost(_vectors(both, spec), AFTParams(**params), features="fv", time="age", event="closed")
-        SurvivalBundle(model, spec, rows.select("siren", "split"), {"tuned": params}).save(spark, path)
-    return table.orderBy("valid_nloglik", "trial")
-
-
-def bundle_exists(spark: SparkSession, data_dir: str, **params) -> bool:
-    return path_exists(spark, bundle_path(spark, "survival", data_dir, {**SURVIVAL_DEFAULTS, **params}))
+        model = fit_boosted(_vectors(rows.where(F.col("split") != "test"), spec), [chosen], None, "fv", "age", "closed")[0]
+        SurvivalBundle(model, spec, rows.select("siren", "split"), {"tuned": asdict(chosen)}).save(spark, path)
+    rows.unpersist()
+    table = [(i, *(getattr(p, name) for name in TUNED), m.size, loss)
+             for i, (p, m, loss) in enumerate(zip(space, models, losses))]
+    schema = ", ".join(["trial int", "depth int", *(f"{name} double" for name in TUNED[1:]), "rounds int",
+                        "valid_nloglik double"])
+    return spark.createDataFrame(table, schema).orderBy("valid_nloglik", "trial")
