@@ -57,6 +57,16 @@ def test_jaccard_classes_equal_all_pairs(spark):
     assert kept.columns == frame.columns and kept.count() == len({top(key) for key in sets})
 
 
+def test_jaccard_links_texts_with_words_appended(spark):
+    rows = []
+    for pair in range(60):
+        short, long = ((18, 21), (34, 41))[pair % 2]  # 14 and 17, 30 and 37 shingles
+        text = [f"{word}{pair}" for word in words(pair, long)]
+        rows += [(2 * pair, " ".join(text[:short])), (2 * pair + 1, " ".join(text))]
+    got = jaccard.jaccard_components(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {key: key - key % 2 for key, _ in rows}
+
+
 def test_archives_hold_every_page_once(spark):
     long = "<p>" + "x" * 200
     rows = [(3, "http://a", long), (1, None, long), (2, "http://b\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "é" * 60)]

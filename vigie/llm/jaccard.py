@@ -41,8 +41,8 @@ _TAKE_ALL = -(1 << 40)
 
 
 def max_difference(a: int, b: int, percent: int) -> int:
-    """The most elements in which similar sets of sizes a and b can differ."""
-    return a + b - 2 * -(-percent * (a + b) // (100 + percent))
+    """The most elements in which a set of size a can differ from a similar one of size b or less."""
+    return (a + b) * (100 - percent) // (100 + percent)
 
 
 def set_identity(shingles: np.ndarray) -> int:
@@ -64,8 +64,7 @@ def _segmentations(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
 
 def _band_difference(band: int, percent: int) -> int:
     top = (2 << band) - 1
-    partner = 100 * top // percent
-    return (top + partner) * (100 - percent) // (100 + percent)
+    return max_difference(top, 100 * top // percent, percent)
 
 
 def index_entries(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, int]]:
