@@ -115,6 +115,18 @@ def test_questions_with_other_values_are_found(spark):
     assert {r["doc_id"] for r in decontaminate.remove_contaminated(frame, bench).collect()} == {3, 4, 5, 6}
 
 
+def held(item: str, texts: list[str]) -> list[bool]:
+    """Whether each text holds the benchmark item."""
+    found = {match[0] for match in decontaminate.BenchmarkIndex([item]).matches(texts)}
+    return [k in found for k in range(len(texts))]
+
+
+def test_different_values_of_a_question_may_become_equal():
+    item = "A farmer has 12 apples and gives 5 of them to the boy who lives next door."
+    assert held(item, [item.replace("12", "8").replace("5", "8")]) == [True]
+    assert held(item.replace("5", "12"), [item]) == [False]
+
+
 def test_pieces_restore_texts_and_take_the_best_path():
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", None, "", "  two  spaces\n\nlines\t", "▁ marker 日本 😀", "a" * 300, " ".join(words(5, 400))]

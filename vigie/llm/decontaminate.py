@@ -3,8 +3,8 @@
 Words become a template: numbers, names and units turn into typed placeholders,
 all others into their lower-case form. Windows of template words are joined by
 hash with those of the benchmark. A document holds an item when such windows cover
-most of the item's words and the values in the placeholders correspond one to
-one, as they do when a question is asked again with other parameters.
+most of the item's words and equal values of the item stand for equal values in the
+document, as they do when a question is asked again with other parameters.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ class BenchmarkIndex:
             if len(aligned) < self.covered * len(slots):
                 continue
             pairs = {(int(values[a]), int(made.values[b])) for a, b in aligned.items() if slots[a]}
-            if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
+            if len({a for a, _ in pairs}) == len(pairs):  # different values of the item may become equal
                 yield k, item, len(aligned), min(aligned.values()) - int(made.bounds[k]), sum(a != b for a, b in pairs)
 
 
