@@ -127,6 +127,14 @@ def test_different_values_of_a_question_may_become_equal():
     assert held(item.replace("5", "12"), [item]) == [False]
 
 
+def test_every_occurrence_of_a_question_is_checked():
+    item = "A farmer has 12 apples and gives Anna 5 of them before Anna walks 3 km home with the rest."
+    mixed_up = item.replace("gives Anna", "gives Bella")
+    start, rest = item[:item.index("before")], item[item.index("before"):]
+    assert held(item, [f"{mixed_up} {item}", f"{start.replace('Anna', 'Tom')} and so on. {item}", f"{mixed_up} {mixed_up}",
+                       f"{start} much later, and long {rest}"]) == [True, True, False, True]
+
+
 def test_pieces_restore_texts_and_take_the_best_path():
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", None, "", "  two  spaces\n\nlines\t", "▁ marker 日本 😀", "a" * 300, " ".join(words(5, 400))]

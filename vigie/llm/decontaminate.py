@@ -4,11 +4,13 @@ Words become a template: numbers, names and units turn into typed placeholders,
 all others into their lower-case form. Windows of template words are joined by
 hash with those of the benchmark. A document holds an item when such windows cover
 most of the item's words and equal values of the item stand for equal values in the
-document, as they do when a question is asked again with other parameters.
+document, as they do when a question is asked again with other parameters. Each
+place where a document may hold the item is judged on its own.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -85,7 +87,7 @@ class BenchmarkIndex:
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         """For each item that a text holds: place of the text, item, words covered, first word, slots changed."""
         made = templates(texts)
-        found: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+        found: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for size, places in self.places.items():
             hashes = window_hashes(made.words, size)
             likely = np.flatnonzero(self.filters[size][hashes >> np.uint64(64 - _FILTER_BITS)])
@@ -93,15 +95,50 @@ class BenchmarkIndex:
             for at, k in zip(likely.tolist(), text.tolist()):
                 if at + size <= made.bounds[k + 1]:
                     for item, place in places.get(int(hashes[at]), ()):
-                        for n in range(size):
-                            found[k, item].setdefault(place + n, at + n)
-        for (k, item), aligned in sorted(found.items()):
-            slots, values = self.items[item]
-            if len(aligned) < self.covered * len(slots):
-                continue
-            pairs = {(int(values[a]), int(made.values[b])) for a, b in aligned.items() if slots[a]}
-            if len({a for a, _ in pairs}) == len(pairs):  # different values of the item may become equal
-                yield k, item, len(aligned), min(aligned.values()) - int(made.bounds[k]), sum(a != b for a, b in pairs)
+                        found[k, item].append((at - place, place))
+        for (k, item), windows in sorted(found.items()):
+            best = self._best_occurrence(item, windows, made.values)
+            if best:
+                covered, changed, first = best
+                yield k, item, covered, first - int(made.bounds[k]), changed
+
+    def _best_occurrence(self, item: int, windows: list[tuple[int, int]], words: np.ndarray) -> tuple[int, int, int] | None:
+        """Words covered, slots changed and first word where a text holds the item best, None if nowhere.
+
+        Windows are pairs of shift (place in the text less place in the item) and place in the item.
+        Those of one shift belong together. Where words were put in or left out, an occurrence goes on
+        at another shift, so what one shift leaves open is filled from the nearest that agree with it.
+        """
+        slots, values = self.items[item]
+        runs: dict[int, set[int]] = defaultdict(set)
+        for shift, place in windows:
+            runs[shift].update(range(place, place + min(self.window, len(slots))))
+        holders: dict[int, list[int]] = defaultdict(list)
+        for shift in sorted(runs):
+            for place in runs[shift]:
+                holders[place].append(shift)
+        if len(holders) < self.covered * len(slots):
+            return None
+        found = []
+        for shift, run in runs.items():
+            near = defaultdict(list, {shift: list(run)})
+            for place in holders.keys() - run:
+                after = bisect(holders[place], shift)
+                for other in holders[place][max(after - 1, 0):after + 1]:
+                    near[other].append(place)
+            aligned: dict[int, int] = {}
+            meaning: dict[int, int] = {}
+            for other in sorted(near, key=lambda other: (abs(other - shift), other)):
+                more = {place: place + other for place in near[other] if place not in aligned}
+                pairs = {(int(values[a]), int(words[b])) for a, b in more.items() if slots[a]} | meaning.items()
+                if len({a for a, _ in pairs}) == len(pairs):  # different values of the item may become equal
+                    aligned |= more
+                    meaning = dict(pairs)
+                elif other == shift:
+                    break
+            if len(aligned) >= self.covered * len(slots):
+                found.append((len(aligned), sum(a != b for a, b in meaning.items()), min(aligned.values())))
+        return min(found, key=lambda one: (-one[0], *one[1:]), default=None)
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[tuple[list, BenchmarkIndex]]:
