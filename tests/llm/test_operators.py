@@ -135,6 +135,13 @@ def test_every_occurrence_of_a_question_is_checked():
                        f"{start} much later, and long {rest}"]) == [True, True, False, True]
 
 
+def test_names_that_open_sentences_may_differ():
+    item = "Anna buys 12 pears. Bella eats 5 of them. Anna sells 3 more to Tom. How many are left?"
+    renamed = item.replace("Anna", "Carla").replace("Bella", "Dora")
+    assert held(item, [renamed, renamed.replace("Carla sells", "Dora sells"), item.lower().replace("tom", "Tom")]) == [True, False, True]
+    assert held("Who knows?", ["Somebody knows?", "Who knows?"]) == [False, True]
+
+
 def test_pieces_restore_texts_and_take_the_best_path():
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", None, "", "  two  spaces\n\nlines\t", "▁ marker 日本 😀", "a" * 300, " ".join(words(5, 400))]

@@ -28,6 +28,8 @@ from vigie.llm.words import mix, split_words, text_slices, window_hashes
 WINDOW = 8
 #: The share of an item's words that must lie in shared windows.
 COVERED = 0.6
+#: Ordinary words that a window needs before the name that opens a sentence may differ.
+ORDINARY = 3
 #: Items that are sent to the executors at a time.
 ITEMS_AT_ONCE = 100_000
 UNITS = ("mm cm m km in ft yd mi mile miles metre metres meter meters inch inches foot feet g kg mg lb lbs oz ton tons "
@@ -42,17 +44,18 @@ _FILTER_BITS = 22
 
 
 class Template(NamedTuple):
-    words: np.ndarray   #: hash of each template word
+    words: np.ndarray   #: hash of each template word; capitalised words that open a sentence or line stay words
+    renamed: np.ndarray #: the same with placeholders for those too
     slots: np.ndarray   #: kind of placeholder, 0 for an ordinary word
     values: np.ndarray  #: hash of the word itself
     bounds: np.ndarray  #: as in Words
 
 
 def templates(texts: Texts) -> Template:
-    """Template words of every text. A name is a capitalised word that does not begin a sentence or line."""
+    """Template words of every text. Capitalised words are names; those that open a sentence or line may be."""
     words = split_words(texts)
     if not len(words.hashes):
-        return Template(words.hashes, np.zeros(0, np.int64), words.hashes, words.bounds)
+        return Template(words.hashes, words.hashes, np.zeros(0, np.int64), words.hashes, words.bounds)
     data = np.frombuffer(words.data, np.uint8)
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     first, second = data[words.starts], data[np.minimum(words.starts + 1, len(data) - 1)]
@@ -60,10 +63,20 @@ def templates(texts: Texts) -> Template:
     before = words.ends[:-1]
     inside = np.concatenate([[False], ~_SENTENCE_END[data[before - 1]] & (data[before] != 10)])
     inside[words.bounds[:-1][words.bounds[:-1] < len(inside)]] = False
-    slots = np.where(capital & inside, _NAME, 0)
+    slots = np.where(capital, _NAME, 0)
     slots[np.isin(words.hashes, _UNIT_HASHES)] = _UNIT
     slots[digits[words.ends] > digits[words.starts]] = _NUMBER
-    return Template(np.where(slots > 0, _PLACEHOLDERS[slots], words.hashes), slots, words.hashes, words.bounds)
+    renamed = np.where(slots > 0, _PLACEHOLDERS[slots], words.hashes)
+    return Template(np.where((slots == _NAME) & ~inside, words.hashes, renamed), renamed, slots, words.hashes, words.bounds)
+
+
+def _template_windows(words: np.ndarray, renamed: np.ndarray, slots: np.ndarray, size: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Places and hashes of the windows as they are, then of those that a name opening a sentence changes."""
+    plain = window_hashes(words, size)
+    yield True, np.arange(len(plain)), plain
+    opening, ordinary = (np.concatenate([[0], np.cumsum(own)]) for own in (words != renamed, slots == 0))
+    at = np.flatnonzero((opening[size:] > opening[:-size]) & (ordinary[size:] - ordinary[:-size] >= ORDINARY))
+    yield False, at, window_hashes(renamed, size)[at]
 
 
 class BenchmarkIndex:
@@ -73,11 +86,12 @@ class BenchmarkIndex:
         made = templates(texts)
         self.window, self.covered = window, covered
         self.items = [(made.slots[a:b], made.values[a:b]) for a, b in zip(made.bounds[:-1], made.bounds[1:])]
-        self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        self.places: dict[int, dict[int, list[tuple[int, int, bool]]]] = defaultdict(lambda: defaultdict(list))
         for item, (a, b) in enumerate(zip(made.bounds[:-1], made.bounds[1:])):
             size = min(window, b - a)
-            for at, value in enumerate(window_hashes(made.words[a:b], size) if size else ()):
-                self.places[size][int(value)].append((item, at))
+            for plain, starts, hashes in _template_windows(made.words[a:b], made.renamed[a:b], made.slots[a:b], size) if size else ():
+                for at, value in zip(starts.tolist(), hashes.tolist()):
+                    self.places[size][value].append((item, at, plain))
         self.places = {size: dict(found) for size, found in self.places.items()}
         self.filters = {}
         for size, found in self.places.items():
@@ -87,17 +101,20 @@ class BenchmarkIndex:
     def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         """For each item that a text holds: place of the text, item, words covered, first word, slots changed."""
         made = templates(texts)
-        found: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+        found: dict[tuple[int, int], list[tuple[int, int, bool]]] = defaultdict(list)
         for size, places in self.places.items():
-            hashes = window_hashes(made.words, size)
-            likely = np.flatnonzero(self.filters[size][hashes >> np.uint64(64 - _FILTER_BITS)])
-            text = np.searchsorted(made.bounds, likely, side="right") - 1
-            for at, k in zip(likely.tolist(), text.tolist()):
-                if at + size <= made.bounds[k + 1]:
-                    for item, place in places.get(int(hashes[at]), ()):
-                        found[k, item].append((at - place, place))
+            for plain, starts, hashes in _template_windows(made.words, made.renamed, made.slots, size):
+                likely = self.filters[size][hashes >> np.uint64(64 - _FILTER_BITS)]
+                starts, hashes = starts[likely], hashes[likely]
+                text = np.searchsorted(made.bounds, starts, side="right") - 1
+                for at, k, value in zip(starts.tolist(), text.tolist(), hashes.tolist()):
+                    if at + size <= made.bounds[k + 1]:
+                        for item, place, own in places.get(value, ()):
+                            found[k, item].append((at - place, place, plain and own))
         for (k, item), windows in sorted(found.items()):
-            best = self._best_occurrence(item, windows, made.values)
+            # Another opening word ("This" for "The") is no name, so the windows without such changes also count alone.
+            best = (self._best_occurrence(item, [own[:2] for own in windows if own[2]], made.values)
+                    or self._best_occurrence(item, [own[:2] for own in windows], made.values))
             if best:
                 covered, changed, first = best
                 yield k, item, covered, first - int(made.bounds[k]), changed
