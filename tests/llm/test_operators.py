@@ -186,6 +186,16 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert got[0]["per_word"] > got[900]["per_word"] + 0.5 and got[901]["n_words"] == 0 and got[901]["per_word"] is None
 
 
+def test_words_outside_the_vocabulary_keep_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "VOCABULARY", 40)
+    common = " ".join(f"w{k}" for k in range(40))
+    rows = [(k, f"{common} {common} often-xy") for k in range(50)] + [(50, f"{common} {common} once-xy")]
+    got = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0] - got[50] == pytest.approx(np.log(50), abs=1e-4)
+    sizes = [masked_lm.Vocabulary(np.arange(9, dtype=np.uint64), np.ones(9), np.arange(9), np.full(1 << 16, n)).n_classes for n in (1, 1e5)]
+    assert sizes[0] < sizes[1]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], DOCS)
     labels, bench = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")
