@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigie.llm import (decontaminate, jaccard, masked_lm, pieces, quality, sharding, token_counts, topk, toxicity,
-                       warc)
+from vigie.llm import (clusters, decontaminate, jaccard, masked_lm, pieces, quality, ranked_search, sharding, token_counts,
+                       topk, toxicity, warc)
 from vigie.session import fresh_work_path
 from vigie.tables import read_table
 
@@ -86,3 +86,14 @@ def token_totals(spark: SparkSession, data_dir: str, ranks_file: str | None = No
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked pseudo-likelihood of every document under a model of the whole corpus."""
     return masked_lm.score_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the vectors with 64 components, after five rounds in exact integers."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their weighted terms."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                                          read_table(spark, data_dir, "benchmark", ["item_id", "text"]), 20)
