@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigie.llm import (clusters, decontaminate, jaccard, masked_lm, pieces, quality, ranked_search, sharding, token_counts,
+from vigie.llm import (clusters, decontaminate, jaccard, masked_lm, pieces, quality, ranked_search, secrets, sharding, token_counts,
                        topk, toxicity, warc)
 from vigie.session import fresh_work_path
 from vigie.tables import read_table
@@ -97,3 +97,21 @@ def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by their weighted terms."""
     return ranked_search.search_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
                                           read_table(spark, data_dir, "benchmark", ["item_id", "text"]), 20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: counts and a digest of the patterns' finds, and the places of all.
+
+    Places read ``kind:start:end`` and are joined by commas.
+    """
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "tagged")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(by_pattern), 256).alias("base_sha256"),
+                        places("secrets").alias("spans"))
