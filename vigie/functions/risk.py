@@ -35,14 +35,10 @@ def normal_cdf(z: Column) -> Column:
     return F.lit(0.5) * (F.lit(1.0) + erf.cast("double"))
 
 
-def normal_pdf(z: Column) -> Column:
-    return F.exp(-(z * z) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
-
-
 def horizon_z(mu: Column, sigma: Column, years: float, clip: float | None = 50.0) -> Column:
     z = (F.lit(math.log(years)) - mu) / sigma
     if clip is not None:
-        z = F.least(F.greatest(z, F.lit(-clip)), F.lit(clip))
+        z = F.when(z.isNotNull(), F.least(F.greatest(z, F.lit(-clip)), F.lit(clip)))  # least and greatest skip nulls
     return z
 
 

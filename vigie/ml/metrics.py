@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import prefix_counts
+from ..session import written
 
 LN_SQRT_2PI = 0.5 * math.log(2 * math.pi)
 
@@ -64,13 +65,12 @@ def roc_auc(df: DataFrame, label: str = "closed", score: Column | None = None) -
     s = score if score is not None else -F.col("mu")
     per = df.select(s.cast("double").alias("_s"), F.col(label).alias("_y")).groupBy("_s").agg(
         F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg"))
-    ranked, totals = prefix_counts(per, "_s", ["_pos", "_neg"])
-    pos, neg = totals["_pos"], totals["_neg"]
+    ranked = prefix_counts(per, "_s", ["_pos", "_neg"])
     # a positive beats every negative with a smaller score, and ties count one half
-    wins = ranked.agg(F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_w"))
-    auc = F.col("_w") / F.lit(pos * neg) if pos > 0 and neg > 0 else F.lit(None).cast("double")
-    return wins.select(F.lit(int(pos)).cast("long").alias("positives"), F.lit(int(neg)).cast("long").alias("negatives"),
-                       auc.alias("auc"))
+    sums = ranked.agg(F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
+                      F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_w"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select("positives", "negatives", F.when(pairs > 0, F.col("_w") / pairs).alias("auc"))
 
 
 def concordance_index(df: DataFrame, time: str = "age", event: str = "closed", risk: Column | None = None
@@ -79,16 +79,14 @@ def concordance_index(df: DataFrame, time: str = "age", event: str = "closed", r
     r = risk if risk is not None else -F.col("mu")
     base = df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("int").alias("e"),
                      r.cast("double").alias("_r")).where(F.col("t").isNotNull() & F.col("_r").isNotNull())
-    base = base.persist()
+    base = written(base, "concordance")
     # dense rank of the risk, ascending: a higher rank means a higher risk
     distinct = base.groupBy("_r").agg(F.lit(1).alias("_one"))
-    ranked, totals = prefix_counts(distinct, "_r", ["_one"])
-    n_ranks = int(totals["_one"])
-    levels = max(1, math.ceil(math.log2(max(n_ranks, 2))))
-    rank_of = ranked.select("_r", F.col("_one_before").cast("long").alias("rank"))
-    rows = base.join(rank_of, "_r").select("t", "e", "rank")
-    points = rows.groupBy("t", (1 - F.col("e")).alias("o"), "rank").agg(F.count(F.lit(1)).alias("n")).persist()
-    queries = rows.where(F.col("e") == 1).groupBy("t", "rank").agg(F.count(F.lit(1)).alias("w")).persist()
+    levels = max(1, math.ceil(math.log2(max(distinct.count(), 2))))
+    rank_of = prefix_counts(distinct, "_r", ["_one"]).select("_r", F.col("_one_before").cast("long").alias("rank"))
+    rows = written(base.join(rank_of, "_r").groupBy("t", "e", "rank").agg(F.count(F.lit(1)).alias("n")), "concordance")
+    points = rows.select("t", (1 - F.col("e")).alias("o"), "rank", "n")
+    queries = rows.where(F.col("e") == 1).select("t", "rank", F.col("n").alias("w"))
 
     def running(frames: DataFrame, part: list[str]) -> DataFrame:
         # points with (t, o) above (t_i, 0) precede the query rows of t_i; equal keys put queries first

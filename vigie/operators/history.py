@@ -453,3 +453,23 @@ def check_status_dates(df: DataFrame) -> DataFrame:
     return agg.select("open_companies", "null_closure_dates",
                       (F.col("open_companies") == F.col("null_closure_dates")).alias("consistent"),
                       "open_with_date", "closed_without_date")
+
+
+def sector_life_table(companies: DataFrame, last_year: int = 35) -> DataFrame:
+    """Product-limit survival of every sector at each whole year of age that one of its companies reached.
+
+    ``companies`` holds one row per company. Closed ones ended at their age, open ones are only known to have reached it.
+    """
+    by_age = companies.where(F.col("age") > 0).groupBy("sector_code", "age").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("closed").cast("long")).alias("d"))
+    reached = Window.partitionBy("sector_code").orderBy(F.col("age").desc())  # one row for each distinct age
+    by_age = by_age.withColumn("stay", 1 - F.col("d") / F.sum("n").over(reached))
+    years = by_age.groupBy("sector_code", F.ceil("age").cast("int").alias("year")).agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d"), F.product("stay").alias("stay"),
+        F.sum(F.when(F.col("age") == F.ceil("age"), F.col("n")).otherwise(0)).alias("at_birthday"))
+    span = by_age.groupBy("sector_code").agg(F.sum("n").alias("total"), F.least(F.floor(F.max("age")).cast("int"), F.lit(last_year)).alias("last"))
+    grid = span.where("last >= 1").select("sector_code", "total", F.explode(F.sequence(F.lit(1), "last")).alias("year"))
+    so_far = Window.partitionBy("sector_code").orderBy("year")
+    rows = grid.join(years, ["sector_code", "year"], "left").fillna({"n": 0, "d": 0, "stay": 1.0, "at_birthday": 0})
+    return rows.select("sector_code", "year", (F.col("total") - F.sum("n").over(so_far) + F.col("at_birthday")).alias("at_risk"),
+                       F.col("d").alias("closures"), (F.lit(100.0) * F.product("stay").over(so_far)).alias("survival_pct"))

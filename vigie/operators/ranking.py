@@ -17,53 +17,46 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
+
 # Target number of distinct keys handled by one running-sum task.
 KEYS_PER_BUCKET = 500_000
 MAX_BUCKETS = 4096
 
 
-def _bucket_column(df: DataFrame, key: str, n_keys: int) -> tuple[DataFrame, int]:
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n_keys / KEYS_PER_BUCKET)))
-    if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0)), 1
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.approxQuantile(key, probs, 1.0 / (8 * buckets))
-    splits = sorted(set(float(e) for e in edges if e is not None and not math.isnan(e)))
-    splits = [-math.inf] + splits + [math.inf]
-    tmp = df.withColumn("_keyd", F.col(key).cast("double"))
-    out = Bucketizer(splits=splits, inputCol="_keyd", outputCol="_bucketd", handleInvalid="keep").transform(tmp)
-    return out.withColumn("_bucket", F.col("_bucketd").cast("int")).drop("_keyd", "_bucketd"), len(splits) - 1
+def _with_bucket(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_bucket``: the range of ``key`` that a row falls into, with about KEYS_PER_BUCKET rows each."""
+    buckets = max(1, min(MAX_BUCKETS, math.ceil(df.count() / KEYS_PER_BUCKET)))
+    edges = df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 1.0 / (8 * buckets)) if buckets > 1 else []
+    if not edges:
+        return df.withColumn("_bucket", F.lit(0))
+    splits = [-math.inf, *sorted({e for e in edges if not math.isnan(e)}), math.inf]
+    placed = Bucketizer(splits=splits, inputCol="_keyd", outputCol="_bucketd", handleInvalid="keep").transform(
+        df.withColumn("_keyd", F.col(key).cast("double")))
+    return placed.withColumn("_bucket", F.col("_bucketd").cast("int")).drop("_keyd", "_bucketd")
 
 
-def prefix_counts(df: DataFrame, key: str, weights: Sequence[str], descending: bool = False
-                  ) -> tuple[DataFrame, dict[str, float]]:
-    """Add ``<w>_before`` = sum of ``w`` over all rows whose key sorts strictly before.
+def prefix_counts(df: DataFrame, key: str, weights: Sequence[str], descending: bool = False,
+                  groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``<w>_before``, the sum of ``w`` over all rows of the group whose key sorts strictly before, and
+    ``<w>_total``, the sum over the whole group.
 
-    ``df`` must hold one row per distinct, non-null, numeric ``key``. Returns the
-    frame and the grand totals of each weight.
+    ``df`` must hold one row per distinct group and non-null, numeric ``key``. Groups may be of any number and
+    size: one that holds most rows is cut into the same buckets as everything else.
     """
-    n_keys = df.count()
-    bucketed, _ = _bucket_column(df, key, n_keys)
+    rows = _with_bucket(written(df, "ranked"), key)
     if descending:
-        bucketed = bucketed.withColumn("_bucket", -F.col("_bucket"))
-    bucketed = bucketed.persist()
-    totals_rows = bucketed.groupBy("_bucket").agg(*[F.sum(w).alias(w) for w in weights]).collect()
-    totals_rows.sort(key=lambda r: r["_bucket"])
-    running = {w: 0.0 for w in weights}
-    offsets = []
-    for r in totals_rows:
-        offsets.append((int(r["_bucket"]), *[float(running[w]) for w in weights]))
-        for w in weights:
-            running[w] += float(r[w] or 0)
-    spark = df.sparkSession
-    off_df = spark.createDataFrame(offsets, ["_bucket", *[f"_off_{w}" for w in weights]])
-    order = F.col(key).desc() if descending else F.col(key).asc()
-    win = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(F.broadcast(off_df), "_bucket", "left")
-    out = out.withColumns({
-        f"{w}_before": F.coalesce(F.sum(w).over(win), F.lit(0)) + F.col(f"_off_{w}") for w in weights
-    })
-    return out.drop("_bucket", *[f"_off_{w}" for w in weights]), running
+        rows = rows.withColumn("_bucket", -F.col("_bucket"))
+    parts = rows.groupBy(*groups, "_bucket").agg(*[F.sum(w).alias(w) for w in weights])
+    whole = Window.partitionBy(*(groups or [F.lit(0)]))  # one row for each group and bucket
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*groups, "_bucket", *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
+                         *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights])
+    within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(key).desc() if descending else F.col(key).asc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = rows.join(parts if groups else F.broadcast(parts), [*groups, "_bucket"])  # at most MAX_BUCKETS rows without groups
+    out = out.withColumns({f"{w}_before": F.coalesce(F.sum(w).over(within), F.lit(0)) + F.col(f"_off_{w}") for w in weights})
+    return out.drop("_bucket", *[f"_off_{w}" for w in weights])
 
 
 def average_rank_percentile(df: DataFrame, key: str, id_col: str = "siren",
@@ -74,13 +67,10 @@ def average_rank_percentile(df: DataFrame, key: str, id_col: str = "siren",
     scores highest (mu 1, 2, 2, 3 gives 100, 62.5, 62.5, 25).
     """
     # the narrow (id, key) input is read twice: once for the counts, once to attach the result
-    df = df.select(id_col, key).persist()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    ranked, totals = prefix_counts(counts, key, ["_c"], descending=True)
-    n = totals["_c"]
-    ranked = ranked.select(key, (F.lit(100.0) * (F.col("_c_before") + (F.col("_c") + 1) / 2.0)
-                                 / F.lit(float(n))).alias(out))
-    return df.select(id_col, key).join(ranked, key, "inner").select(id_col, key, out)
+    df = written(df.select(id_col, key), "rank-keys")
+    ranked = prefix_counts(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c")), key, ["_c"], descending=True)
+    ranked = ranked.select(key, (F.lit(100.0) * (F.col("_c_before") + (F.col("_c") + 1) / 2.0) / F.col("_c_total")).alias(out))
+    return df.join(ranked, key).select(id_col, key, out)
 
 
 def approx_rank_percentile(df: DataFrame, key: str, id_col: str = "siren", out: str = "risk_index",
@@ -94,7 +84,7 @@ def approx_rank_percentile(df: DataFrame, key: str, id_col: str = "siren", out:
     100 / accuracy points; equal keys always get equal results.
     """
     probs = [i / grid for i in range(grid + 1)]
-    df = df.select(id_col, key).persist()
+    df = written(df.select(id_col, key), "rank-keys")
     row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("e"),
                  F.count(F.col(key)).alias("n")).collect()[0]
     n = int(row["n"])
@@ -135,56 +125,39 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     return grouped_exact_quantiles(df.select(F.lit(0).alias("_g"), col), "_g", col, probs).get(0, [None] * len(probs))
 
 
-def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: Sequence[float]
-                            ) -> dict[int, list[float | None]]:
-    """Exact interpolated quantiles of ``col`` for each integer ``group``, in one distributed pass.
+def grouped_exact_quantiles(df: DataFrame, group: str, col: str, probs: Sequence[float]) -> dict[object, list[float]]:
+    """Exact interpolated quantiles of ``col`` for each of a few groups (horizons, strata)."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(group, col).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_counts(counts, col, ["_c"], groups=[group])
+    places = F.array(*[f(F.lit(float(p)) * (F.col("_c_total") - 1)) for p in probs for f in (F.floor, F.ceil)])
+    held = F.exists(places, lambda at: (at >= F.col("_c_before")) & (at < F.col("_c_before") + F.col("_c")))
+    found: dict[object, list] = {}
+    for row in ranked.where(held).collect():
+        found.setdefault(row[group], []).append(row)
+
+    def value(rows: list, place: int) -> float:
+        return next(float(r[col]) for r in rows if r["_c_before"] <= place < r["_c_before"] + r["_c"])
 
-    Groups are laid end to end on one ordered key (group first, then value), so a
-    single prefix-count pass ranks every group; per-group offsets come from the
-    group sizes. Groups must be a small set of integers (horizons, strata).
-    """
-    vals = df.where(F.col(col).isNotNull()).groupBy(group, col).agg(F.count(F.lit(1)).alias("_c")).persist()
-    stats = vals.groupBy(group).agg(F.sum("_c").alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).collect()
-    sizes = {int(r[group]): int(r["n"]) for r in stats}
-    if not sizes:
-        return {}
-    # order by (group, value) through a monotone numeric key; exact ties are broken inside buckets
-    span = {"lo": min(r["lo"] for r in stats), "hi": max(r["hi"] for r in stats)}
-    width = float(span["hi"] - span["lo"]) + 1.0
-    keyed = vals.withColumn("_k", F.col(group).cast("double") * F.lit(width) + (F.col(col) - F.lit(float(span["lo"]))))
-    ranked, _ = prefix_counts(keyed.select("_k", group, col, "_c"), "_k", ["_c"])
-    offsets, acc = {}, 0
-    for g in sorted(sizes):
-        offsets[g] = acc
-        acc += sizes[g]
-    wanted: dict[int, set[int]] = {}
-    plans: dict[int, list[tuple[float, int, int]]] = {}
-    for g, n in sizes.items():
-        plans[g] = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            wanted.setdefault(g, set()).update((lo, hi))
-            plans[g].append((pos, lo, hi))
-    cond = None
-    for g, ranks in wanted.items():
-        for r in ranks:
-            target = offsets[g] + r
-            c = (F.col("_c_before") <= target) & (F.col("_c_before") + F.col("_c") > target)
-            cond = c if cond is None else cond | c
-    hits = ranked.where(cond).select(group, col, "_c_before", "_c").collect()
     out = {}
-    for g, plan in plans.items():
-        value_at = {}
-        for r in wanted[g]:
-            target = offsets[g] + r
-            for h in hits:
-                if int(h[group]) == g and h["_c_before"] <= target < h["_c_before"] + h["_c"]:
-                    value_at[r] = float(h[col])
-        out[g] = [value_at[lo] + (pos - lo) * (value_at[hi] - value_at[lo]) for pos, lo, hi in plan]
+    for name, rows in found.items():
+        at = [p * (rows[0]["_c_total"] - 1) for p in probs]
+        ends = [(value(rows, math.floor(a)), value(rows, math.ceil(a))) for a in at]
+        out[name] = [low + (a - math.floor(a)) * (high - low) for a, (low, high) in zip(at, ends)]
     return out
 
 
+def grouped_medians(df: DataFrame, groups: Sequence[str], col: str, out: str = "median") -> DataFrame:
+    """The exact median of the non-null values of ``col`` in each group; groups without any have no row.
+
+    Works for any number of groups, however uneven: no task has to hold a whole group.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*groups, col).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_counts(counts, col, ["_c"], groups=groups)
+    middle = F.array(F.floor((F.col("_c_total") - 1) / 2), F.floor(F.col("_c_total") / 2))  # the same place twice in groups of odd size
+    held = F.exists(middle, lambda at: (at >= F.col("_c_before")) & (at < F.col("_c_before") + F.col("_c")))
+    return ranked.where(held).groupBy(*groups).agg(((F.min(col) + F.max(col)) / 2).alias(out))
+
+
 def right_closed_bucket(value: Column, edges: Sequence[float]) -> Column:
     """Smallest k >= 1 with value <= edges[k]; the minimum falls in bucket 1."""
     expr = None
@@ -201,13 +174,6 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(win))
 
 
-def top_n_per_group(df: DataFrame, group: str, n: int, order: Sequence[Column],
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows per group; callers pass pre-aggregated groups."""
-    win = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(win)).where(F.col(rank_col) <= n)
-
-
 def unit_hash(col: Column, seed: int) -> Column:
     """A reproducible uniform number in [0, 1) from a key and a seed."""
     h = F.xxhash64(col, F.lit(seed))
@@ -230,7 +196,7 @@ def split_dataset(df: DataFrame, fractions: dict[str, float] | None = None, seed
     if stratify:
         base = base.withColumn("_key", F.col(stratify).cast("double") * 2.0 + F.col("_u"))
         counts = base.groupBy("_key").agg(F.count(F.lit(1)).alias("_c"))
-        ranked, _ = prefix_counts(counts, "_key", ["_c"])
+        ranked = prefix_counts(counts, "_key", ["_c"])
         strata = base.groupBy(stratify).agg(F.count(F.lit(1)).alias("_n"))
         win = Window.orderBy(stratify).rowsBetween(Window.unboundedPreceding, -1)
         strata = strata.withColumn("_start", F.coalesce(F.sum("_n").over(win), F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import normalize_code
@@ -34,16 +34,43 @@ def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return picked.select(*[F.col(f"_m._row.{c}").alias(c) for c in cols])
 
 
-def dedup_companies(companies: DataFrame) -> DataFrame:
-    """One row per siren: closed first, latest closure, oldest, smallest name, then all columns."""
-    order = [
-        -F.col("closed"),
-        F.col("closed_on").isNull().cast("int"),
-        -F.datediff(F.col("closed_on"), F.lit("1970-01-01").cast("date")),
-        -F.col("age"),
-        F.col("name"),
-    ]
-    return pick_one_per_key(companies, ["siren"], order)
+def dedup_companies(companies: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per siren: closed first, latest closure, oldest, smallest name, then all columns in table order.
+
+    ``columns`` names those wanted beside siren; all by default. Rows are compared column by column, so nothing after
+    the last wanted one can change its value: it is neither read nor shuffled. Each column travels once.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    # what the smallest row is found by, and how each column is read back from it
+    order = {
+        "closed": ([-F.col("closed")], lambda c: -c),
+        "closed_on": ([F.col("closed_on").isNull().cast("int"), -F.datediff("closed_on", epoch)], lambda _, days: F.date_add(epoch, -days)),
+        "age": ([-F.col("age")], lambda a: -a),
+    }
+    kept = [c for c in companies.columns if c != "siren"]
+    ranked = [c for c in (*order, "name") if c in kept] + [c for c in kept if c not in order and c != "name"]
+    wanted = [c for c in kept if columns is None or c in columns]
+    ranked = ranked[:max((ranked.index(c) + 1 for c in wanted), default=0)]
+    fields, back = [], {}
+    for c in ranked:
+        keys, restore = order.get(c, ([F.col(c)], lambda v: v))
+        names = [f"_{len(fields) + i}" for i in range(len(keys))]
+        fields += [key.alias(name) for key, name in zip(keys, names)]
+        back[c] = restore(*[F.col(f"_m.{name}") for name in names]).cast(companies.schema[c].dataType)
+    if not fields:
+        return companies.select("siren").distinct()
+    best = companies.groupBy("siren").agg(F.min(F.struct(*fields)).alias("_m"))
+    return best.select("siren", *[back[c].alias(c) for c in wanted]).select(*[c for c in companies.columns if c == "siren" or c in wanted])
+
+
+def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of every key in ``order``, with their rank from 1.
+
+    Each task keeps at most ``n`` rows of a key before the shuffle, so a very frequent key stays small. The order
+    has to be unique within a key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= n)
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -53,13 +80,13 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     return pick_one_per_key(usable, ["siren"], order, tie_break_all=False)
 
 
-def scored_companies(companies: DataFrame, scores: DataFrame) -> DataFrame:
-    """Deduplicated companies that have a usable score, with its ``mu`` and ``sigma``.
+def scored_companies(companies: DataFrame, scores: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicated companies that have a usable score, with its ``mu`` and ``sigma`` and the wanted ``columns``.
 
     Both inputs are aggregated on ``siren``; the join reuses that partitioning
     and adds no exchange of its own.
     """
-    return dedup_companies(companies).join(latest_scores(scores).drop("scored_at"), "siren", "inner")
+    return dedup_companies(companies, columns).join(latest_scores(scores).drop("scored_at"), "siren", "inner")
 
 
 def union_populations(*frames: DataFrame) -> DataFrame:

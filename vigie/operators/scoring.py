@@ -46,12 +46,15 @@ def master_from_mu(companies: DataFrame, mu: str = "mu", sigma: str = "sigma") -
         "risk_index": F.col("prob_2y"),
         "status": F.when(closed, R.STATUS_CLOSED).otherwise(R.expert_status(F.col("prob_2y"))),
     })
-    return out.select(*MASTER_COLUMNS)
+    return out.select(*[c for c in MASTER_COLUMNS if c in out.columns])
 
 
-def build_master(companies: DataFrame, scores: DataFrame) -> DataFrame:
-    """The master predictions table: one row per company, closed companies marked."""
-    comp = dedup_companies(companies)
+def build_master(companies: DataFrame, scores: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The master predictions table: one row per company, closed companies marked.
+
+    ``columns`` names the company columns wanted beside siren, closed and the scores; all by default.
+    """
+    comp = dedup_companies(companies, None if columns is None else ["closed", *columns])
     best = latest_scores(scores).drop("scored_at")
     return master_from_mu(comp.join(best, "siren", "left"))
 

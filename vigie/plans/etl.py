@@ -8,19 +8,24 @@ on a copy of the store made by the job itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import accounts as A
 from ..operators import cleaning as C
 from ..operators import filings as Fi
 from ..operators import ranking as W
 from ..operators import relational as J
 from ..operators.scoring import build_master
-from ..session import fresh_work_path
+from ..session import fresh_work_path, written
 from ..sources.landed import write_json_array
 from ..sources.register_csv import parse_register_lines
 from ..tables import companies, read_table, risk_scores
 
+LOG = logging.getLogger(__name__)
+
 
 def ingest_register_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse landed CSV lines and write them as Snappy Parquet, all columns strings."""
@@ -34,18 +39,40 @@ def clean_register(spark: SparkSession, data_dir: str, output: str | None = None
                    report: dict[str, int] | None = None) -> DataFrame:
     """Clean the raw register into the companies table and write it as Parquet.
 
-    When ``report`` is a dict it receives the row count after each step.
+    The row count after each step is logged, and added to ``report`` if that is a dict. It is counted while the
+    table is written.
     """
     raw = read_table(spark, data_dir, "register_extract")
-    activity = read_table(spark, data_dir, "activity_codes_raw")
-    cleaned = C.clean_register(raw, activity)
-    if report is not None:
-        report.update(C.cleaning_report(raw, activity).collect()[0].asDict())
+    judged = C.judged_rows(C.filter_scope(raw), read_table(spark, data_dir, "activity_codes_raw"))
+    counts = Observation("register cleaning")
+    dropped = [F.count_if(F.col("_reason") == reason).alias(reason) for reason in C.REASONS[2:]]
+    kept = judged.observe(counts, F.count(F.lit(1)).alias("in_scope"), *dropped).where(F.col("_reason").isNull()).select(*C.COMPANY_ORDER)
     out = output or fresh_work_path(spark, "companies")
-    cleaned.write.mode("overwrite").parquet(out)
+    kept.write.mode("overwrite").parquet(out)
+    left = counts.get["in_scope"]
+    steps = {"raw": raw.count(), "in_scope": left}
+    for reason, step in zip(C.REASONS[2:], ("active_or_recent", "dated", "complete")):
+        left -= counts.get[reason]
+        steps[step] = left
+    LOG.info("register cleaning: %s", steps)
+    if report is not None:
+        report.update(steps)
     return spark.read.parquet(out)
 
 
+def register_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine every raw register row that cleaning drops, with the first rule it fails.
+
+    Written as Parquet to ``output`` (a fresh work path by default); the number per reason is logged.
+    """
+    judged = C.judged_rows(read_table(spark, data_dir, "register_extract"), read_table(spark, data_dir, "activity_codes_raw"))
+    path = output or fresh_work_path(spark, "register-rejects")
+    C.register_rejects(judged).write.mode("overwrite").parquet(path)
+    rejects = spark.read.parquet(path)
+    LOG.info("register rejects: %s", {r["reason"]: r["count"] for r in rejects.groupBy("reason").count().collect()})
+    return rejects
+
+
 def build_activity_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the nomenclature export and write it as CSV with a header."""
     lookup = C.build_activity_lookup(read_table(spark, data_dir, "activity_codes_raw"))
@@ -86,12 +113,11 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str,
                      payload_col: str = "payload") -> dict[str, int]:
     """Append the batch's new keys to the store at ``store_path``; existing rows win."""
     store = spark.read.parquet(store_path)
-    fresh = Fi.new_store_rows(batch, store, payload_col).persist()
-    offered = batch.count()
-    inserted = fresh.count()
-    fresh.select(*Fi.STORE_COLUMNS).write.mode("append").parquet(store_path)
-    fresh.unpersist()
-    return {"rows_offered": offered, "rows_inserted": inserted}
+    fresh = written(Fi.new_store_rows(batch, store, payload_col).select(*Fi.STORE_COLUMNS), "new-filings")
+    fresh.write.mode("append").parquet(store_path)
+    counts = {"rows_offered": batch.count(), "rows_inserted": fresh.count()}
+    LOG.info("filings store: %s", counts)
+    return counts
 
 
 def append_filings(spark: SparkSession, data_dir: str, store_path: str | None = None,
@@ -123,10 +149,9 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compute_financials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Figures per usable stored filing; rows with non-zero assets are written as CSV."""
+    """Figures per usable stored filing; rows with non-zero assets are written as CSV (to a fresh work path by default)."""
     fin = Fi.compute_financials(_store(spark, data_dir))
-    if output:
-        fin.where(F.col("total_assets") != 0).write.mode("overwrite").option("header", True).csv(output)
+    fin.where(F.col("total_assets") != 0).write.mode("overwrite").option("header", True).csv(output or fresh_work_path(spark, "financials"))
     return fin
 
 
@@ -134,6 +159,16 @@ def financial_extraction_coverage(spark: SparkSession, data_dir: str) -> DataFra
     return Fi.extraction_coverage(_store(spark, data_dir))
 
 
+def sector_financial_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the companies of each sector typically file."""
+    return A.sector_financial_profile(Fi.compute_financials(_store(spark, data_dir)), companies(spark, data_dir))
+
+
+def closure_risk_by_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the closure share moves with filed accounts, by decile."""
+    return A.closure_risk_by_financials(Fi.compute_financials(_store(spark, data_dir)), companies(spark, data_dir))
+
+
 def _known(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fi.known_ids(read_table(spark, data_dir, "filings_store", ["siren"]),
                         read_table(spark, data_dir, "filing_backups", ["file_name"]),
@@ -148,18 +183,19 @@ def pending_filing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_filing_batch(spark: SparkSession, data_dir: str, size: int = 20000, k: int = 5000, seed: int = 42,
                         output: str | None = None) -> DataFrame:
-    """The next acquisition batch: top-k by 1-year and by 3-year risk, then a seeded random fill."""
-    master = build_master(companies(spark, data_dir), risk_scores(spark, data_dir))
-    pool = J.exclude_known_ids(master.select("siren", "prob_1y", "prob_3y"), _known(spark, data_dir)).persist()
+    """The next acquisition batch: top-k by 1-year and by 3-year risk, then a seeded random fill.
+
+    Its ids are also written as one JSON array to ``output`` (a fresh work path by default).
+    """
+    master = build_master(companies(spark, data_dir), risk_scores(spark, data_dir), [])
+    pool = written(J.exclude_known_ids(master.select("siren", "prob_1y", "prob_3y"), _known(spark, data_dir)), "batch-pool")
     top1 = pool.orderBy(F.col("prob_1y").desc(), "siren").limit(k).select("siren", F.lit("top_1y").alias("picked_by"))
     top3 = (pool.orderBy(F.col("prob_3y").desc(), "siren").limit(k).select("siren")
             .join(top1, "siren", "left_anti").select("siren", F.lit("top_3y").alias("picked_by")))
-    tops = top1.unionByName(top3).persist()
-    fill = max(0, size - tops.count())
+    tops = written(top1.unionByName(top3), "batch-tops")
     rest = pool.select("siren").join(tops, "siren", "left_anti")
-    rand = (rest.withColumn("_u", W.unit_hash(F.col("siren"), seed)).orderBy("_u", "siren").limit(fill)
+    rand = (rest.orderBy(W.unit_hash(F.col("siren"), seed), "siren").limit(max(0, size - tops.count()))
             .select("siren", F.lit("random").alias("picked_by")))
-    batch = tops.unionByName(rand)
-    if output:
-        write_json_array(batch, "siren", output)
+    batch = written(tops.unionByName(rand), "batch")
+    write_json_array(batch, "siren", output or fresh_work_path(spark, "batch-ids"))
     return batch

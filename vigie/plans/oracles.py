@@ -708,6 +708,36 @@ SELECT o.dataset, s.rows, o.columns::INTEGER AS columns, s.distinct_ids, coalesc
 FROM o JOIN s USING (dataset)
 """
 
+# Product-limit survival: each closing age thins the sector by the share of companies that reached it and closed there.
+SECTOR_LIFE_TABLE_SQL = f"""
+WITH c AS (SELECT sector_code, age, closed FROM ({DEDUP_COMPANIES_SQL}) WHERE age > 0),
+y AS (SELECT s.sector_code, t.year FROM (SELECT DISTINCT sector_code FROM c) s, (SELECT unnest(range(1, 36)) AS year) t),
+steps AS (SELECT a.sector_code, a.age, 1 - a.d / (SELECT count(*) FROM c WHERE c.sector_code = a.sector_code AND c.age >= a.age) AS stay
+          FROM (SELECT sector_code, age, count(*) AS d FROM c WHERE closed = 1 GROUP BY ALL) a)
+SELECT y.sector_code, y.year::INT AS year,
+  (SELECT count(*) FROM c WHERE c.sector_code = y.sector_code AND c.age >= y.year) AS at_risk,
+  (SELECT count(*) FROM c WHERE c.sector_code = y.sector_code AND c.closed = 1 AND c.age > y.year - 1 AND c.age <= y.year) AS closures,
+  100.0 * coalesce((SELECT product(stay) FROM steps WHERE steps.sector_code = y.sector_code AND steps.age <= y.year), 1) AS survival_pct
+FROM y WHERE at_risk > 0
+"""
+
+STATUS_CHANGES_SQL = f"""
+WITH s AS (SELECT DISTINCT siren, scored_at, {_risk(2)} AS p FROM risk_scores WHERE mu IS NOT NULL),
+l AS (SELECT *, CASE WHEN p > 20 THEN '🔴 CRITIQUE' WHEN p > 10 THEN '🟠 VIGILANCE' WHEN p > 5 THEN '🟡 OBSERVATION' ELSE '🟢 SAIN' END AS status FROM s),
+b AS (SELECT *, lag(scored_at) OVER w AS old_at, lag(status) OVER w AS old_status, lag(p) OVER w AS old_p,
+        row_number() OVER (PARTITION BY siren ORDER BY scored_at DESC) AS place FROM l WINDOW w AS (PARTITION BY siren ORDER BY scored_at))
+SELECT siren, old_at AS previous_scored_at, scored_at, old_status AS previous_status, status, old_p AS previous_prob_2y, p AS prob_2y, p > old_p AS worse
+FROM b JOIN ({DEDUP_COMPANIES_SQL}) USING (siren) WHERE place = 1 AND closed = 0 AND status <> old_status
+"""
+
+MODEL_DRIFT_BY_SCORING_DATE_SQL = f"""
+WITH s AS (SELECT DISTINCT siren, scored_at, CASE WHEN mu IS NOT NULL THEN {_risk(3)} END AS p FROM risk_scores),
+g AS (SELECT siren, scored_at, p - lag(p) OVER (PARTITION BY siren ORDER BY scored_at) AS change FROM s WHERE p IS NOT NULL)
+SELECT CAST(date_trunc('week', s.scored_at) AS DATE) AS week, count(*) AS scores, count(*) FILTER (WHERE p IS NULL) AS failed,
+  avg(p) AS mean_prob_3y, count(change) AS rescored, avg(change) AS mean_change
+FROM s LEFT JOIN g ON s.siren = g.siren AND s.scored_at = g.scored_at GROUP BY 1
+"""
+
 CATALOG = {
     "compare_datasets": COMPARE_DATASETS_SQL,
     "build_activity_lookup": BUILD_ACTIVITY_LOOKUP_SQL,
@@ -784,6 +814,9 @@ CATALOG = {
     "rank_probabilities": RANK_PROBABILITIES_SQL,
     "sector_alert_summary": SECTOR_ALERT_SUMMARY_SQL,
     "risk_quintile_departments": RISK_QUINTILE_DEPARTMENTS_SQL,
+    "sector_life_table": SECTOR_LIFE_TABLE_SQL,
+    "status_changes": STATUS_CHANGES_SQL,
+    "model_drift_by_scoring_date": MODEL_DRIFT_BY_SCORING_DATE_SQL,
 }
 
 

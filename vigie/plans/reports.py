@@ -171,3 +171,8 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.features import sector_mapping as sm
     return sm(companies(spark, data_dir, ["siren", "sector_code", "sector"]))
+
+
+def sector_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each sector's companies survives each year of age."""
+    return H.sector_life_table(J.dedup_companies(companies(spark, data_dir), ["sector_code", "age", "closed"]))
