@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from itertools import combinations
 from math import factorial
 
@@ -14,8 +15,12 @@ from vigie.ml import metrics as M
 from vigie.ml import boosting as B
 from vigie.ml import trees as T
 from vigie.ml.aft import best_constant
+from vigie.ml.bundle import SurvivalBundle, bundle_path
+from vigie.operators.features import feature_columns, prepare_for_model
+from vigie.plans import etl
 from vigie.plans import features as FE
 from vigie.plans import models as MO
+from vigie.tables import MASTER_COLUMNS, read_table
 
 
 @pytest.fixture(scope="module")
@@ -51,17 +56,93 @@ def test_batch_and_request_paths_agree(spark, sf0001):
     assert master.count() == master.select("siren").distinct().count()
     closed = master.where(F.col("closed") == 1)
     assert closed.where((F.col("prob_1y") != 100) | (F.col("status") != "⚫ FERMÉ")).count() == 0
-    # the same profile through both feature builders gives the same log-time
-    prof = spark.createDataFrame([(1, 3.0, 2, 0, 0.3, bundle.spec.sectors[0], 1)],
-                                 "request_id long, age double, headcount_band int, is_ess int, dept_risk double, "
-                                 "sector_slot string, cj_5710 int")
-    via_request = MO.score_request_rows(prof, bundle).collect()[0].mu
-    from vigie.operators.features import feature_columns
-    cols = feature_columns(bundle.spec, F.lit(2), F.lit(None).cast("string"), F.lit(0), F.lit(bundle.spec.sectors[0]),
-                           F.lit(1), F.lit(3.0), dept_rate=F.lit(0.3))
-    batch = spark.range(1).select(array_to_vector(F.array(*cols)).alias("fv"))
-    via_batch = bundle.model.predict(batch, "fv").collect()[0].mu
-    assert round(via_batch, 4) == via_request
+    # companies sent in as requests get the log-time of the master table, department lookup included
+    rows = MO._dedup(spark, sf0001).where("closed = 0").withColumn("request_id", F.crc32("siren"))
+    request = rows.select("request_id", F.lit(None).cast("timestamp").alias("received_at"), F.col("age").alias("age_estime"),
+                          F.col("headcount_band").alias("tranche_effectif_num"), F.col("department").alias("code_departement"),
+                          F.col("sector_code").alias("code_ape"), F.col("legal_form").alias("categorie_juridique"), "is_ess")
+    known = [*bundle.spec.sectors, *bundle.spec.rare_sectors, bundle.spec.baseline]
+    via_batch = bundle.model.predict(MO._vectors(rows.where(F.col("sector_code").isin(known) & F.col("department").isin(list(bundle.spec.dept_rates))),
+                                                 bundle.spec), "fv", "batch").select("request_id", "batch")
+    via_request = MO.score_request_rows(prepare_for_model(request, bundle.spec), bundle).join(via_batch, "request_id").toPandas()
+    assert len(via_request) > 100 and np.abs(via_request["mu"] - via_request["batch"]).max() <= 0.5e-4 + 1e-9
+    exact = 100 / (1 + np.exp(-(np.log(2) - via_request["batch"]) / bundle.sigma))
+    assert np.abs(via_request["prob_2y"] - exact).max() <= 0.005 + 1e-9
+
+
+def test_requests_from_unknown_places_and_sectors(spark, sf0001):
+    bundle, _ = MO.survival_bundle(spark, sf0001, rounds=5, rate=0.3)
+    rows = [(1, None, 1.0, 2, "ZZ", bundle.spec.sectors[0], "5710 SAS", 0), (2, None, None, None, None, "no such code", None, None)]
+    schema = ("request_id long, received_at timestamp, age_estime double, tranche_effectif_num int, code_departement string, code_ape string, "
+              "categorie_juridique string, is_ess int")
+    got = prepare_for_model(spark.createDataFrame(rows, schema), bundle.spec).orderBy("request_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1.0, 2, 0, 0.05, bundle.spec.sectors[0], 1), (2, 0.0, 0, 0, 0.05, None, 0)]
+
+
+def test_release_is_scored_with_the_saved_model(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(sf0001, folder)
+    raw = read_table(spark, sf0001, "register_extract")
+    strange = (F.crc32("siren") % 3 == 0)
+    moved = raw.withColumns({"codedepartementetablissement": F.when(strange, "988").otherwise(F.col("codedepartementetablissement")),
+                             "activiteprincipaleunitelegale": F.when(strange, "01.11Z").otherwise(F.col("activiteprincipaleunitelegale"))})
+    moved.coalesce(1).write.parquet(str(tmp_path / "moved"))
+    shutil.copyfile(next((tmp_path / "moved").glob("*.parquet")), f"{folder}/register_extract.parquet")
+    out = str(tmp_path / "master")
+    scored = MO.score_register_release(spark, folder, out, rounds=5, rate=0.3).toPandas()
+    cleaned = etl.clean_register(spark, folder)
+    assert len(scored) == cleaned.select("siren").distinct().count() and (scored["department"] == "988").any()
+    assert spark.read.parquet(out).columns == MASTER_COLUMNS
+    is_open = scored["closed"] == 0
+    assert scored.loc[~is_open, "mu"].isna().all() and (scored.loc[~is_open, "status"] == "⚫ FERMÉ").all()
+    bundle, _ = MO.survival_bundle(spark, folder, rounds=5, rate=0.3)
+    profile = (F.lit("988"), F.lit("01"))
+    cleaned = cleaned.where("department = '988' AND closed = 0").limit(1)
+    one = bundle.model.predict(cleaned.select("siren", array_to_vector(F.array(*feature_columns(
+        bundle.spec, F.col("headcount_band"), profile[0], F.col("is_ess"), profile[1], (F.col("legal_form") == "5710").cast("int"),
+        dept_rate=F.lit(bundle.spec.fallback_rate)))).alias("fv")), "fv").first()
+    assert scored.set_index("siren").loc[one["siren"], "mu"] == pytest.approx(one["mu"])
+
+
+def test_explanations_add_up(spark, sf0001):
+    bundle, _ = MO.survival_bundle(spark, sf0001, rounds=5, rate=0.3)
+    got = MO.explain_survival_scores(spark, sf0001, rounds=5, rate=0.3).toPandas()
+    assert set(got["feature"]) == set(bundle.spec.names()) and got["base_value"].nunique() == 1
+    total = got.groupby("siren").agg(sum=("contribution", "sum"), mu=("mu", "first"), base=("base_value", "first"), n=("feature", "nunique"))
+    assert np.abs(total["sum"] + total["base"] - total["mu"]).max() < 1e-6 and (total["n"] == len(bundle.spec.names())).all()
+    split_on = {bundle.spec.names()[f] for f in np.unique(bundle.model.nodes["feature"]) if f >= 0}
+    assert (got.loc[~got["feature"].isin(split_on), "contribution"] == 0).all()
+    # the start is the mean prediction of the rows that the model was fitted on
+    train = MO.survival_rows(spark, sf0001).where("split = 'train'")
+    mean = bundle.model.predict(MO._vectors(train, bundle.spec), "fv").agg(F.avg("mu")).first()[0]
+    assert got["base_value"].iloc[0] == pytest.approx(mean, abs=0.05)
+
+
+def test_selected_model_is_saved(spark, sf0001):
+    got = {r["candidate"]: r for r in MO.select_survival_model(spark, sf0001, rounds=12, rate=0.3).collect()}
+    assert set(got) == {"constant", "plain", "regularised", "lean"} and len({r["test_companies"] for r in got.values()}) == 1
+    assert got["constant"]["features"] == 0 and got["constant"]["c_index"] == 0.5 and sum(r["selected"] for r in got.values()) == 1
+    assert got["lean"]["features"] == got["plain"]["features"] - 2
+    path = bundle_path(spark, "survival-selected", sf0001, {"candidates": MO.CANDIDATES, "rounds": 12, "rate": 0.3})
+    saved = SurvivalBundle.load(spark, path)
+    best = next(name for name, r in got.items() if r["selected"])
+    assert saved.report["candidate"] == best and len(saved.spec.names()) == got[best]["features"]
+
+
+def test_l1_draws_leaves_to_zero(rows):
+    data, _ = rows
+    plain, shrunk, flat = B.fit_boosted(data, [B.BoostParams(rounds=3, rate=0.3, l1=l1) for l1 in (0.0, 3.0, 1e9)], None, "fv", "age", "closed")
+    assert np.abs(plain.nodes["value"]).sum() > np.abs(shrunk.nodes["value"]).sum() > 0 and not flat.nodes["value"].any()
+
+
+def test_full_models_keep_their_quality(spark, sf001):
+    report = MO.survival_report(spark, sf001).first()
+    assert report["holdout_c_index"] >= 0.55 and report["holdout_nloglik"] < report["constant_nloglik"]
+    saved = MO.survival_bundle(spark, sf001)[0]
+    assert saved.model.size == 500
+    test = MO._dedup(spark, sf001).join(MO.train_survival_model(spark, sf001), "siren")
+    assert M.concordance_index(test).first()["c_index"] == pytest.approx(report["holdout_c_index"])
+    assert MO.classifier_report(spark, sf001).first()["test_auc"] >= 0.6
 
 
 def test_forest_risks_are_monotone(spark, sf0001):
@@ -71,7 +152,7 @@ def test_forest_risks_are_monotone(spark, sf0001):
                      | (F.col("risk_1y") < 0) | (F.col("risk_3y") > 100)).count() == 0
 
 
-def test_one_task_and_many_partitions_grow_the_same_trees(rows, monkeypatch):
+def test_one_and_many_partitions_grow_the_same_trees(rows, monkeypatch):
     data, _ = rows
     trials = [B.BoostParams(rounds=4, rate=0.3), B.BoostParams(rounds=3, rate=0.2, depth=2, distribution="normal")]
     alone = B.fit_boosted(data, trials, data, "fv", "age", "closed")
@@ -98,7 +179,7 @@ def test_contributions_are_shapley_values(spark, sf0001):
     nodes = {"feature": np.array([[0, 1, -1, 0, -1, -1, -1] + [-1] * 8]),
              "threshold": np.array([[5.0, 1.0, 0, 2.0, 0, 0, 0] + [0.0] * 8]),
              "value": np.array([[0, 0, 7.0, 0, 3.0, 0, 0, 1.0, -4.0] + [0.0] * 6]),
-             "cover": np.array([[10.0, 6, 4, 4, 2, 0, 0, 1, 3] + [0.0] * 6])}
+             "rows": np.array([[10.0, 6, 4, 4, 2, 0, 0, 1, 3] + [0.0] * 6])}
     model = B.BoostedTrees(nodes, 0.0, B.BoostParams(rate=0.5))
 
     def worth(x, known, node=0):
@@ -108,7 +189,7 @@ def test_contributions_are_shapley_values(spark, sf0001):
         left, right = 2 * node + 1, 2 * node + 2
         if f in known:
             return worth(x, known, left if x[f] <= nodes["threshold"][0, node] else right)
-        a, b = nodes["cover"][0, left], nodes["cover"][0, right]
+        a, b = nodes["rows"][0, left], nodes["rows"][0, right]
         return (a * worth(x, known, left) + b * worth(x, known, right)) / (a + b)
 
     x = np.array([[f, g, 9.0] for f in (1.0, 3.0, 6.0) for g in (0.0, 2.0)])

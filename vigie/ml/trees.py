@@ -1,7 +1,7 @@
 """What drives a fitted tree ensemble: split importance and Shapley contributions.
 
 Contributions are the Shapley values of the tree's expected prediction when only some features are known (an
-unknown feature follows both branches by their share of the training weight). A leaf's part of that game depends
+unknown feature follows both branches by their share of the training rows). A leaf's part of that game depends
 only on which of the few features on its path point to it, so the values for all such patterns are tabulated once
 per leaf, and a row looks its own up. Leaves are bounded by the model, not the data. Companies are first counted
 by profile, since many share one.
@@ -51,14 +51,14 @@ def _shapley_table(shares: np.ndarray, value: float) -> np.ndarray:
 def leaf_tables(model: BoostedTrees) -> list[tuple[list[int], list[tuple[int, int, float, bool]], np.ndarray]]:
     """Per leaf: its path features, the conditions on its path as (position, feature, threshold, holds), its table."""
     found = []
-    for feature, threshold, value, cover in zip(*(model.nodes[k] for k in ("feature", "threshold", "value", "cover"))):
+    for feature, threshold, value, rows in zip(*(model.nodes[k] for k in ("feature", "threshold", "value", "rows"))):
         open_nodes = [(0, {}, [])]
         while open_nodes:
             node, shares, path = open_nodes.pop()
             f = int(feature[node])
             if f >= 0:
                 for child, holds in ((2 * node + 1, True), (2 * node + 2, False)):
-                    share = cover[child] / (cover[2 * node + 1] + cover[2 * node + 2])
+                    share = rows[child] / (rows[2 * node + 1] + rows[2 * node + 2])
                     open_nodes.append((child, {**shares, f: shares.get(f, 1.0) * share},
                                        [*path, (f, float(threshold[node]), holds)]))
             elif path:
@@ -79,6 +79,37 @@ def contributions(x: np.ndarray, leaves: list) -> np.ndarray:
     return out
 
 
+def expected_prediction(model: BoostedTrees) -> float:
+    """The prediction when no feature is known."""
+    feature, rows, worth = model.nodes["feature"], model.nodes["rows"], model.nodes["value"].copy()
+    for node in range(worth.shape[1] // 2 - 1, -1, -1):
+        left, right = 2 * node + 1, 2 * node + 2
+        mean = (rows[:, left] * worth[:, left] + rows[:, right] * worth[:, right]) / np.maximum(rows[:, left] + rows[:, right], 1e-300)
+        worth[:, node] = np.where(feature[:, node] >= 0, mean, worth[:, node])
+    return float(model.base + model.params.rate * worth[:, 0].sum())
+
+
+def explain_rows(rows: DataFrame, model: BoostedTrees, names: Sequence[str], id_col: str = "siren", features: str = "features") -> DataFrame:
+    """A row for each company and feature: its value, its contribution to the prediction ``mu``, and the value that all start from.
+
+    ``rows`` carries array<double> features. The starting value and a company's contributions add up to its mu.
+    """
+    leaves = rows.sparkSession.sparkContext.broadcast(leaf_tables(model))
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.vstack(batch["value"].to_numpy())
+                yield batch.assign(contribution=list(contributions(x, leaves.value)), mu=model.margins(x))
+
+    id_type = dict(rows.dtypes)[id_col]
+    found = rows.select(id_col, F.col(features).alias("value")).mapInPandas(
+        explain, f"{id_col} {id_type}, value array<double>, contribution array<double>, mu double")
+    each = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), "value", "contribution")
+    return found.select(id_col, "mu", F.explode(each).alias("_f")).select(
+        id_col, "_f.feature", "_f.value", "_f.contribution", F.lit(expected_prediction(model)).alias("base_value"), "mu")
+
+
 def contributions_summary(rows: DataFrame, model: BoostedTrees, names: Sequence[str], features: str = "features"
                           ) -> DataFrame:
     """Mean absolute contribution of each feature over ``rows`` (array<double> features; nulls count as 0)."""

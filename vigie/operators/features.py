@@ -60,6 +60,10 @@ def sector_mapping(df: DataFrame) -> DataFrame:
     return best.select("code", F.col("_m.label").alias("label"))
 
 
+#: The company columns that features and survival labels come from.
+SOURCE_COLUMNS = ("headcount_band", "department", "is_ess", "sector_code", "legal_form", "age", "closed")
+
+
 @dataclass
 class FeatureSpec:
     """Everything needed to rebuild the feature vector identically at training and serving."""
@@ -71,10 +75,13 @@ class FeatureSpec:
     fallback_rate: float               # rate for departments absent from the map
     preset: str = "base"               # 'base', 'with_age' or 'no_leakage'
     sector_labels: dict[str, str] = field(default_factory=dict)
+    pools_rare: bool = True            # else rare sectors have no input of their own
 
     def names(self) -> list[str]:
         out = [] if self.preset == "no_leakage" else ["headcount_band"]
-        out += ["dept_rate", "is_ess"] + [f"sector_{c}" for c in self.sectors] + ["cj_5710", "sector_other"]
+        out += ["dept_rate", "is_ess"] + [f"sector_{c}" for c in self.sectors] + ["cj_5710"]
+        if self.pools_rare:
+            out.append("sector_other")
         if self.preset == "with_age":
             out.append("age")
         return out
@@ -127,7 +134,9 @@ def feature_columns(spec: FeatureSpec, headcount: Column, department: Column, is
     known = sorted(set(spec.sectors) | ({spec.baseline} if spec.baseline else set()))
     unseen = sector.isNotNull() & ~sector.isin(known)
     other = F.when(sector.isin(list(spec.rare_sectors)) | unseen, 1.0).otherwise(0.0)
-    cols += [F.coalesce(legal_form_sas, F.lit(0)).cast("double"), other]
+    cols.append(F.coalesce(legal_form_sas, F.lit(0)).cast("double"))
+    if spec.pools_rare:
+        cols.append(other)
     if spec.preset == "with_age":
         cols.append(F.coalesce(age, F.lit(0.0)).cast("double"))
     return cols
@@ -169,31 +178,36 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
     return pick_one_per_key(requests, ["request_id"], [F.col("received_at"), F.col("age_estime")])
 
 
-def prepare_requests(requests: DataFrame, companies_rows: DataFrame) -> DataFrame:
-    """Model inputs for scoring requests: defaults, department risk lookup, sector slot, SAS flag."""
-    req = dedup_requests(requests)
-    rates = companies_rows.groupBy("department").agg(F.avg(F.col("closed").cast("double")).alias("dept_risk"))
-    freq = category_frequencies(companies_rows.select("sector_code", "legal_form")).where(
-        F.col("variable") == "sector_code").select(F.col("level").alias("_code"), "rare", "pooled_level",
-                                                   F.col("level").alias("_lvl"))
-    base = freq.agg(F.min("_code").alias("_baseline"))
+def _request_inputs(requests: DataFrame) -> DataFrame:
+    """One row per request with its defaults filled in, and its department and activity code in the tables' spelling."""
     code = F.trim(F.col("code_ape"))
-    code = F.when(F.length(code) < 2, F.lpad(code, 2, "0")).otherwise(code)
-    dept = F.upper(F.trim(F.col("code_departement")))
-    prepared = req.select(
+    return dedup_requests(requests).select(
         "request_id", F.coalesce(F.col("age_estime"), F.lit(0.0)).alias("age"),
         F.coalesce(F.col("tranche_effectif_num"), F.lit(0)).cast("int").alias("headcount_band"),
         F.coalesce(F.col("is_ess"), F.lit(0)).cast("int").alias("is_ess"),
-        dept.alias("_dept"), code.alias("_code"),
-        F.when(F.substring(F.col("categorie_juridique"), 1, 4) == LEGAL_FORM_SAS, 1).otherwise(0)
-        .cast("int").alias("cj_5710"))
-    out = (prepared.join(F.broadcast(rates), prepared["_dept"] == rates["department"], "left")
-           .join(F.broadcast(freq), "_code", "left"))
-    out = attach_scalars(out, base)
-    slot = (F.when(F.col("_code") == F.col("_baseline"), F.lit(None).cast("string"))
-            .when(F.col("_lvl").isNull(), F.lit(None).cast("string"))
-            .when(F.col("rare"), F.lit(POOLED_SECTOR))
-            .otherwise(F.col("_code")))
-    return out.select("request_id", "age", "headcount_band", "is_ess",
-                      F.coalesce(F.col("dept_risk"), F.lit(DEFAULT_DEPT_RISK)).alias("dept_risk"),
-                      slot.alias("sector_slot"), "cj_5710")
+        F.upper(F.trim(F.col("code_departement"))).alias("_dept"),
+        F.when(F.length(code) < 2, F.lpad(code, 2, "0")).otherwise(code).alias("_code"),
+        F.when(F.substring(F.col("categorie_juridique"), 1, 4) == LEGAL_FORM_SAS, 1).otherwise(0).cast("int").alias("cj_5710"))
+
+
+def _prepared(rows: DataFrame, dept_risk: Column, slot: Column) -> DataFrame:
+    return rows.select("request_id", "age", "headcount_band", "is_ess", F.coalesce(dept_risk, F.lit(DEFAULT_DEPT_RISK)).alias("dept_risk"),
+                       slot.alias("sector_slot"), "cj_5710")
+
+
+def prepare_requests(requests: DataFrame, companies_rows: DataFrame) -> DataFrame:
+    """Model inputs for scoring requests: defaults, department risk lookup, sector slot, SAS flag."""
+    rates = companies_rows.groupBy(F.col("department").alias("_dept")).agg(F.avg(F.col("closed").cast("double")).alias("dept_risk"))
+    freq = category_frequencies(companies_rows.select("sector_code", "legal_form")).where(
+        F.col("variable") == "sector_code").select(F.col("level").alias("_code"), "rare", F.col("level").alias("_lvl"))
+    out = _request_inputs(requests).join(F.broadcast(rates), "_dept", "left").join(F.broadcast(freq), "_code", "left")
+    out = attach_scalars(out, freq.agg(F.min("_code").alias("_baseline")))
+    slot = F.when((F.col("_code") != F.col("_baseline")) & F.col("_lvl").isNotNull(),
+                  F.when(F.col("rare"), POOLED_SECTOR).otherwise(F.col("_code")))
+    return _prepared(out, F.col("dept_risk"), slot)
+
+
+def prepare_for_model(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``prepare_requests`` with the department rates and sectors that a model was saved with; reads no other table."""
+    slot = F.when(F.col("_code").isin(list(spec.sectors)), F.col("_code")).when(F.col("_code").isin(list(spec.rare_sectors)), POOLED_SECTOR)
+    return _prepared(_request_inputs(requests), F.try_element_at(_map_lit(spec.dept_rates), F.col("_dept")), slot)

@@ -180,40 +180,36 @@ def unit_hash(col: Column, seed: int) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
+THREE_WAY = {"test": 0.15, "validation": 0.85 * 0.176, "train": 0.85 * (1 - 0.176)}
+
+
+def split_of(position: Column, fractions: dict[str, float]) -> Column:
+    """The split that a position in [0, 1) falls into; ``fractions`` names the splits in cut order."""
+    *names, last = fractions
+    expr, reached = F.lit(last), sum(fractions[name] for name in names)
+    for name in reversed(names):
+        expr = F.when(position < reached, name).otherwise(expr)
+        reached -= fractions[name]
+    return expr
+
+
+def id_split(fractions: dict[str, float], seed: int = 42, id_col: str = "siren") -> Column:
+    """'train', 'validation' or 'test' from nothing but the id and the seed, so no row has to be looked up or moved."""
+    return split_of(unit_hash(F.col(id_col), seed), fractions)
+
+
 def split_dataset(df: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42,
                   stratify: str | None = None, id_col: str = "siren") -> DataFrame:
-    """Assign each id to 'train', 'validation' or 'test'.
+    """Assign each id to 'train', 'validation' or 'test', by default a fifth to 'test' and the rest to 'train'.
 
-    Without strata the split is a pure function of (id, seed): a hash in [0, 1)
-    compared with cumulative fractions. With ``stratify``, ids are ranked by that
-    hash inside each stratum and cut at exact quotas, so every split keeps the
-    stratum shares. ``fractions`` keys are split names in cut order, for example
-    {'test': 0.2, 'train': 0.8} or {'test': 0.15, 'validation': 0.85 * 0.176, 'train': ...}.
+    Without strata this is ``id_split``. With ``stratify``, ids are ranked by the same hash inside each stratum and
+    cut at exact quotas, so every split keeps the stratum shares.
     """
     fractions = fractions or {"test": 0.2, "train": 0.8}
-    u = unit_hash(F.col(id_col), seed)
-    base = df.select(id_col, *([stratify] if stratify else [])).withColumn("_u", u)
-    if stratify:
-        base = base.withColumn("_key", F.col(stratify).cast("double") * 2.0 + F.col("_u"))
-        counts = base.groupBy("_key").agg(F.count(F.lit(1)).alias("_c"))
-        ranked = prefix_counts(counts, "_key", ["_c"])
-        strata = base.groupBy(stratify).agg(F.count(F.lit(1)).alias("_n"))
-        win = Window.orderBy(stratify).rowsBetween(Window.unboundedPreceding, -1)
-        strata = strata.withColumn("_start", F.coalesce(F.sum("_n").over(win), F.lit(0)))
-        base = (base.join(ranked.select("_key", "_c_before"), "_key")
-                .join(F.broadcast(strata), stratify))
-        pos = (F.col("_c_before") - F.col("_start") + 0.5) / F.col("_n")
-    else:
-        pos = F.col("_u")
-    expr = None
-    acc = 0.0
-    names = list(fractions)
-    for name in names[:-1]:
-        acc += fractions[name]
-        cond = pos < F.lit(acc)
-        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    expr = expr.otherwise(names[-1]) if expr is not None else F.lit(names[-1])
-    return base.select(id_col, expr.alias("split"))
-
-
-THREE_WAY = {"test": 0.15, "validation": 0.85 * 0.176, "train": 0.85 * (1 - 0.176)}
+    if not stratify:
+        return df.select(id_col, id_split(fractions, seed, id_col).alias("split"))
+    base = df.select(id_col, stratify, unit_hash(F.col(id_col), seed).alias("_u"))
+    counts = base.groupBy(stratify, "_u").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_counts(counts, "_u", ["_c"], groups=[stratify])
+    place = (F.col("_c_before") + 0.5) / F.col("_c_total")
+    return base.join(ranked, [stratify, "_u"]).select(id_col, split_of(place, fractions).alias("split"))

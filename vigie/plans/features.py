@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import features as E
 from ..operators import ranking as W
 from ..operators import relational as J
+from ..session import fresh_work_path
 from ..tables import companies, read_table
 
 
@@ -15,17 +16,16 @@ def feature_rows(spark: SparkSession, data_dir: str, preset: str = "base") -> tu
     """Deduplicated companies with age > 0 and their feature arrays, plus the fitted spec."""
     comp = companies(spark, data_dir)
     spec = E.fit_feature_spec(comp, preset)
-    rows = J.dedup_companies(comp).where(F.col("age") > 0)
+    rows = J.dedup_companies(comp, E.SOURCE_COLUMNS).where(F.col("age") > 0)
     return E.company_features(rows, spec), spec
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, preset: str = "base",
                    names_output: str | None = None) -> DataFrame:
-    """Per company, the ordered feature array; the feature names are saved to ``names_output``."""
+    """Per company, the ordered feature array; the names are saved to ``names_output`` (a fresh work path by default)."""
     rows, spec = feature_rows(spark, data_dir, preset)
-    if names_output:
-        spark.createDataFrame([(i, n) for i, n in enumerate(spec.names())], "position int, feature string") \
-            .coalesce(1).write.mode("overwrite").json(names_output)
+    spark.createDataFrame(list(enumerate(spec.names())), "position int, feature string").coalesce(1).write.mode("overwrite").json(
+        names_output or fresh_work_path(spark, "feature-names"))
     return rows.select("siren", "features")
 
 
@@ -41,7 +41,7 @@ def survival_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_dataset(spark: SparkSession, data_dir: str, fractions: dict[str, float] | None = None, seed: int = 42,
                   stratify: str | None = None) -> DataFrame:
-    rows = J.dedup_companies(companies(spark, data_dir))
+    rows = J.dedup_companies(companies(spark, data_dir), [stratify] if stratify else [])
     return W.split_dataset(rows, fractions, seed, stratify)
 
 

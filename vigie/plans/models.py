@@ -23,14 +23,17 @@ from ..ml import forest as RF
 from ..ml import metrics as M
 from ..ml import trees as T
 from ..ml.aft import best_constant
-from ..ml.boosting import BoostedTrees, BoostParams, fit_boosted
+from ..ml.boosting import BoostedTrees, BoostParams, constant_model, fit_boosted
 from ..ml.bundle import SurvivalBundle, bundle_path, is_complete
 from ..operators import features as E
 from ..operators import ranking as W
 from ..operators import relational as J
+from ..operators.cleaning import clean_register
 from ..operators.scoring import HORIZONS, master_from_mu
-from ..session import fresh_work_path
+from ..session import fresh_work_path, written
+from ..sources.landed import read_lookup_csv
 from ..tables import MASTER_COLUMNS, companies, read_table
+from .etl import build_activity_lookup
 
 LOG = logging.getLogger(__name__)
 
@@ -40,7 +43,8 @@ SPLIT_SEED = 42
 
 
 def _dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.dedup_companies(companies(spark, data_dir))
+    """One row per company with the columns that models use."""
+    return J.dedup_companies(companies(spark, data_dir), E.SOURCE_COLUMNS)
 
 
 def _vectors(df: DataFrame, spec: E.FeatureSpec) -> DataFrame:
@@ -49,9 +53,9 @@ def _vectors(df: DataFrame, spec: E.FeatureSpec) -> DataFrame:
 
 def survival_rows(spark: SparkSession, data_dir: str, fractions: dict[str, float] = HOLDOUT,
                   seed: int = SPLIT_SEED) -> DataFrame:
-    """Deduplicated companies with age > 0 and their split."""
+    """Deduplicated companies with age > 0 and their split, written for the many passes of a fit."""
     rows = _dedup(spark, data_dir).where(F.col("age") > 0)
-    return rows.join(W.split_dataset(rows, fractions, seed), "siren")
+    return written(rows.withColumn("split", W.id_split(fractions, seed)), "survival-rows")
 
 
 def _fit_spec(train: DataFrame, preset: str, comp: DataFrame) -> E.FeatureSpec:
@@ -62,12 +66,12 @@ def _fit_spec(train: DataFrame, preset: str, comp: DataFrame) -> E.FeatureSpec:
 
 def _train_survival(spark: SparkSession, data_dir: str, path: str, params: dict) -> SurvivalBundle:
     p = BoostParams(**{**SURVIVAL_DEFAULTS, **params})
-    rows = survival_rows(spark, data_dir).persist()
+    rows = survival_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "base", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
     model = fit_boosted(_vectors(train, spec), [p], features="fv", time="age", event="closed")[0]
     hold = model.predict(_vectors(rows.where(F.col("split") == "test"), spec), "fv")
-    hold = hold.select("siren", "mu", "age", "closed", F.lit(p.sigma).alias("sigma")).persist()
+    hold = written(hold.select("siren", "mu", "age", "closed", F.lit(p.sigma).alias("sigma")), "hold-out")
     c = M.concordance_index(hold).collect()[0]
     nll = M.aft_nloglik(hold, p.distribution).collect()[0]
     # the strongest constant baseline: the single mu that best fits the hold-out itself
@@ -78,8 +82,6 @@ def _train_survival(spark: SparkSession, data_dir: str, path: str, params: dict)
     LOG.info("survival model: %s", report)
     bundle = SurvivalBundle(model, spec, rows.select("siren", "split"), report)
     bundle.save(spark, path)
-    hold.unpersist()
-    rows.unpersist()
     return SurvivalBundle.load(spark, path)
 
 
@@ -109,7 +111,7 @@ def survival_report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def score_portfolio(spark: SparkSession, data_dir: str, output: str | None = None, **params) -> DataFrame:
     """Score every open company with the saved model and publish the 22-column master table."""
     bundle, _ = survival_bundle(spark, data_dir, **params)
-    dedup = _dedup(spark, data_dir)
+    dedup = J.dedup_companies(companies(spark, data_dir))
     mu = bundle.model.predict(_vectors(dedup.where(F.col("closed") == 0), bundle.spec), "fv").select("siren", "mu")
     scored = dedup.join(mu, "siren", "left").withColumn("sigma", F.lit(bundle.sigma))
     master = master_from_mu(scored)
@@ -126,23 +128,84 @@ def request_features(prepared: DataFrame, spec: E.FeatureSpec) -> DataFrame:
 
 
 def score_request_rows(prepared: DataFrame, bundle: SurvivalBundle) -> DataFrame:
-    """Log-time (4 decimals), horizon risks (2 decimals) and status for prepared requests."""
-    pred = bundle.model.predict(request_features(prepared, bundle.spec), "fv")
-    mu = round_half_even(F.col("mu"), 4)
-    sigma = F.lit(bundle.sigma)
-    out = pred.select("request_id", mu.alias("mu"), sigma.alias("sigma"))
-    out = out.withColumns({f"prob_{h}y": round_half_even(R.horizon_risk(F.col("mu"), F.col("sigma"), float(h)), 2)
-                           for h in HORIZONS})
-    return out.select("request_id", "mu", "sigma", "prob_1y", "prob_2y", "prob_3y",
+    """Log-time (shown with 4 decimals), horizon risks (2 decimals, from the full log-time) and status for prepared requests."""
+    pred = bundle.model.predict(request_features(prepared, bundle.spec), "fv").withColumn("sigma", F.lit(bundle.sigma))
+    out = pred.withColumns({f"prob_{h}y": round_half_even(R.horizon_risk(F.col("mu"), F.col("sigma"), float(h)), 2) for h in HORIZONS})
+    return out.select("request_id", round_half_even(F.col("mu"), 4).alias("mu"), "sigma", "prob_1y", "prob_2y", "prob_3y",
                       F.when(F.col("mu").isNotNull(), R.expert_status(F.col("prob_2y"))).alias("status"),
                       F.when(F.col("mu").isNull(), F.lit("request could not be scored")).alias("error"))
 
 
 def score_requests(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Score a table of company profiles with the saved model and the lookups saved with it."""
+    bundle, _ = survival_bundle(spark, data_dir, **params)
+    return score_request_rows(E.prepare_for_model(read_table(spark, data_dir, "scoring_requests"), bundle.spec), bundle)
+
+
+def score_register_release(spark: SparkSession, data_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Score a newly landed register extract with the saved model, from raw rows to the published master table.
+
+    Nothing is fitted on the new rows: departments the model has not seen get its overall rate, unseen sectors the pooled
+    input. The master table is written to ``output`` (a fresh work path by default).
+    """
     bundle, _ = survival_bundle(spark, data_dir, **params)
-    prepared = E.prepare_requests(read_table(spark, data_dir, "scoring_requests"),
-                                  companies(spark, data_dir, ["department", "closed", "sector_code", "legal_form"]))
-    return score_request_rows(prepared, bundle)
+    lookup = fresh_work_path(spark, "activity-lookup")
+    build_activity_lookup(spark, data_dir, lookup)
+    cleaned = clean_register(read_table(spark, data_dir, "register_extract"), read_lookup_csv(spark, lookup, "code string, label string"))
+    rows = written(J.dedup_companies(cleaned), "release")
+    mu = bundle.model.predict(_vectors(rows.where(F.col("closed") == 0), bundle.spec), "fv").select("siren", "mu")
+    scored = written(rows.join(mu, "siren", "left").withColumn("sigma", F.lit(bundle.sigma)), "release-scores")
+    path = output or fresh_work_path(spark, "master")
+    master_from_mu(scored).select(*MASTER_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).join(scored.select("siren", "mu"), "siren").select(
+        "siren", "department", "sector_code", "closed", "mu", "risk_index", "prob_1y", "prob_2y", "prob_3y", "status")
+
+
+def explain_survival_scores(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """How much every feature raises or lowers each hold-out company's predicted log-time."""
+    bundle, _ = survival_bundle(spark, data_dir, **params)
+    rows = _dedup(spark, data_dir).join(bundle.holdout.where(F.col("split") == "test"), "siren")
+    return T.explain_rows(E.company_features(rows, bundle.spec), bundle.model, bundle.spec.names())
+
+
+#: Candidates for the model to serve: boosting settings, and how the features differ from the plain ones.
+REGULARISED = {"rounds": 2000, "patience": 100, "rate": 0.05, "l1": 0.5, "l2": 10.0, "min_child_weight": 10.0, "row_share": 0.7, "feature_share": 0.7}
+CANDIDATES = {"plain": ({}, {}), "regularised": (REGULARISED, {}), "lean": (REGULARISED, {"preset": "no_leakage", "pools_rare": False})}
+
+
+def select_survival_model(spark: SparkSession, data_dir: str, **overrides) -> DataFrame:
+    """Fit the candidates on one split, compare them on unseen companies, and save the best as a bundle.
+
+    The best one has the lowest loss on validation rows. ``overrides`` replace boosting settings of every candidate.
+    The comparison is kept with the bundle and reused until the companies table changes.
+    """
+    path = bundle_path(spark, "survival-selected", data_dir, {"candidates": CANDIDATES, **overrides})
+    if is_complete(spark, path):
+        return spark.read.parquet(f"{path}/candidates")
+    rows = survival_rows(spark, data_dir, W.THREE_WAY)
+    train, valid, test = (rows.where(F.col("split") == name) for name in ("train", "validation", "test"))
+    plain = _fit_spec(train, "base", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
+    base = BoostParams(**{**SURVIVAL_DEFAULTS, **overrides})
+    fitted = {"constant": (constant_model(best_constant(train, base.sigma, base.distribution), base), plain)}
+    for name, (settings, features) in CANDIDATES.items():
+        spec, p = replace(plain, **features), BoostParams(**{**SURVIVAL_DEFAULTS, **settings, **overrides})
+        held = _vectors(valid, spec) if p.patience else None
+        fitted[name] = fit_boosted(_vectors(train, spec), [p], held, "fv", "age", "closed")[0], spec
+
+    table, losses = [], {}
+    for name, (model, spec) in fitted.items():
+        scored = [model.predict(_vectors(part, spec), "fv").withColumn("sigma", F.lit(model.sigma)).select("siren", "age", "closed", "mu", "sigma")
+                  for part in (valid, test)]
+        losses[name] = M.aft_nloglik(scored[0], base.distribution).first()["nloglik"]
+        seen = M.aft_nloglik(scored[1], base.distribution).first()
+        index = M.concordance_index(scored[1]).first()["c_index"]
+        table.append((name, 0 if name == "constant" else len(spec.names()), seen["rows"], index, seen["nloglik"]))
+    best = min(losses, key=losses.get)
+    report = spark.createDataFrame([(*row, row[0] == best) for row in table],
+                                   "candidate string, features int, test_companies long, c_index double, nloglik double, selected boolean")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{path}/candidates")
+    SurvivalBundle(*fitted[best], rows.select("siren", "split"), {"candidate": best, "validation_nloglik": losses}).save(spark, path)
+    return spark.read.parquet(f"{path}/candidates")
 
 
 def sector_league(spark: SparkSession, data_dir: str, cap: float = 4.6, **params) -> DataFrame:
@@ -184,29 +247,31 @@ def shap_importance(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def fit_survival_forest(spark: SparkSession, data_dir: str, trees: int = 50, depth: int = 8,
                         min_split: int = 100, report: dict | None = None) -> DataFrame:
     """Random survival forest on the training split; 1-3 year risk for each hold-out company."""
-    rows = survival_rows(spark, data_dir).persist()
+    rows = survival_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     spec = E.fit_feature_spec(train, "base", rate_rows=train)
     tr = _vectors(train, spec).select(F.col("fv").alias("features"), F.col("age").alias("time"),
-                                      F.col("closed").alias("event")).persist()
+                                      F.col("closed").alias("event"))
     model = RF.fit_forest(tr, trees, depth, min_split)
-    curves = RF.leaf_curves(model, tr, HORIZONS).persist()
+    curves = written(RF.leaf_curves(model, tr, HORIZONS), "leaf-curves")
     hold = _vectors(rows.where(F.col("split") == "test"), spec).select("siren", F.col("fv").alias("features"))
-    out = RF.forest_risk(model, curves, hold, HORIZONS)
+    out = written(RF.forest_risk(model, curves, hold, HORIZONS), "forest-risk")
+    means = out.agg(*[F.avg(f"risk_{h}y").alias(f"mean_risk_{h}y") for h in HORIZONS]).first().asDict()
+    LOG.info("survival forest: %s", means)
     if report is not None:
-        means = out.agg(*[F.avg(f"risk_{h}y").alias(f"mean_risk_{h}y") for h in HORIZONS]).collect()[0]
-        report.update(means.asDict())
+        report.update(means)
     return out
 
 
 # ---- closure classifier -------------------------------------------------------------------------
 
-CLASSIFIER_DEFAULTS = {"distribution": "bernoulli", "rounds": 1000, "depth": 6, "rate": 0.05, "patience": 20}
+CLASSIFIER_DEFAULTS = {"distribution": "bernoulli", "rounds": 1000, "depth": 6, "rate": 0.05, "patience": 50,
+                       "l2": 5.0, "min_child_weight": 10.0, "row_share": 0.7, "feature_share": 0.3}
 
 
 def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dict) -> None:
     dedup = _dedup(spark, data_dir)
-    rows = dedup.join(W.split_dataset(dedup, W.THREE_WAY, SPLIT_SEED), "siren").persist()
+    rows = written(dedup.withColumn("split", W.id_split(W.THREE_WAY, SPLIT_SEED)), "classifier-rows")
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "with_age", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
     model = fit_boosted(_vectors(train, spec), [BoostParams(**{**CLASSIFIER_DEFAULTS, **params})],
@@ -216,7 +281,6 @@ def _train_classifier(spark: SparkSession, data_dir: str, path: str, params: dic
     auc = M.roc_auc(_classify(model, test), "closed", F.col("probability")).first()["auc"]
     LOG.info("closure classifier: test AUC %s, %d trees", auc, model.size)
     rows.select("siren", "split").write.mode("overwrite").parquet(f"{path}/split")
-    rows.unpersist()
     meta = {"spec": spec.to_json(), "test_auc": float(auc if auc is not None else math.nan)}
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 
@@ -293,7 +357,7 @@ def tune_survival_model(spark: SparkSession, data_dir: str, trials: int = 30, ro
     All trials grow in the same Spark jobs, each until its validation loss stops improving. The best one is
     refitted on training plus validation data and saved as a bundle. Returns the trial table, best first.
     """
-    rows = survival_rows(spark, data_dir, W.THREE_WAY).persist()
+    rows = survival_rows(spark, data_dir, W.THREE_WAY)
     train = rows.where(F.col("split") == "train")
     spec = _fit_spec(train, "base", companies(spark, data_dir, ["siren", "sector_code", "sector"]))
     space = _search_space(trials, rounds, patience, seed)
@@ -306,7 +370,6 @@ def tune_survival_model(spark: SparkSession, data_dir: str, trials: int = 30, ro
     if not is_complete(spark, path):
         model = fit_boosted(_vectors(rows.where(F.col("split") != "test"), spec), [chosen], None, "fv", "age", "closed")[0]
         SurvivalBundle(model, spec, rows.select("siren", "split"), {"tuned": asdict(chosen)}).save(spark, path)
-    rows.unpersist()
     table = [(i, *(getattr(p, name) for name in TUNED), m.size, loss)
              for i, (p, m, loss) in enumerate(zip(space, models, losses))]
     schema = ", ".join(["trial int", "depth int", *(f"{name} double" for name in TUNED[1:]), "rounds int",

@@ -12,9 +12,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.features import prepare_for_model
 from ..session import path_exists, work_path
 from ..streaming import jobs as S
-from ..tables import companies
 from .etl import working_store
 from .models import score_request_rows, survival_bundle
 
@@ -45,8 +45,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     out = f"{base}/scored"
     folder, pattern = (source, None) if source else (data_dir, "scoring_requests.parquet")
     requests = S.file_stream(spark, folder, S.REQUEST_STREAM_SCHEMA, pattern, max_files)
-    comp = companies(spark, data_dir, ["department", "closed", "sector_code", "legal_form"])
-    query = S.score_requests_stream(spark, requests, comp, lambda prepared: score_request_rows(prepared, bundle),
+    query = S.score_requests_stream(spark, requests, lambda batch: score_request_rows(prepare_for_model(batch, bundle.spec), bundle),
                                     out, f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(out)

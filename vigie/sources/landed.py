@@ -24,6 +24,11 @@ def read_landed_json(spark: SparkSession, folder: str, pattern: str = "*.json")
     return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
 
 
+def read_lookup_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A code table from CSV with a header. The schema names the columns by position, and keeps codes such as ``01`` as text."""
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
 def write_json_array(df: DataFrame, column: str, path: str) -> None:
     """Write one column as a single JSON array text file (for bounded batches such as id lists)."""
     df.agg(F.to_json(F.array_sort(F.collect_list(column))).alias("value")).coalesce(1) \

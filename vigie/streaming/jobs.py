@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import features as E
 from ..operators import filings as Fi
 from ..session import path_exists
 
@@ -55,16 +54,13 @@ def ingest_filings_stream(spark: SparkSession, responses: DataFrame, store_path:
     return _run(responses, handle, checkpoint, available_now)
 
 
-def score_requests_stream(spark: SparkSession, requests: DataFrame, companies_rows: DataFrame,
-                          score: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Prepare and score each micro-batch of requests, skipping request ids already scored."""
+def score_requests_stream(spark: SparkSession, requests: DataFrame, score: Callable[[DataFrame], DataFrame], output: str,
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Score each micro-batch of requests, skipping request ids already scored."""
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        prepared = E.prepare_requests(batch, companies_rows)
         if path_exists(session, output):
-            done = session.read.parquet(output).select("request_id")
-            prepared = prepared.join(done, "request_id", "left_anti")
-        score(prepared).write.mode("append").parquet(output)
+            batch = batch.join(session.read.parquet(output).select("request_id"), "request_id", "left_anti")
+        score(batch).write.mode("append").parquet(output)
 
     return _run(requests, handle, checkpoint, available_now)
