@@ -186,6 +186,26 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert got[0]["per_word"] > got[900]["per_word"] + 0.5 and got[901]["n_words"] == 0 and got[901]["per_word"] is None
 
 
+def test_likelihood_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "GROUP_WORDS", 3000)
+    monkeypatch.setattr(masked_lm, "CHUNK_WORDS", 500)
+    rows = [(k, " ".join(words(k % 40, 20 + k % 90))) for k in range(300)] + [(7, None), (8, "  ")]
+    frame = spark.createDataFrame(rows, DOCS)
+    alone, spread = ({(r["doc_id"], r["n_words"]): r["log_likelihood"] for r in masked_lm.score_documents(part).collect()}
+                     for part in (frame.coalesce(1), frame.repartition(8)))
+    assert alone == pytest.approx(spread, abs=1e-9) and len(alone) == 302
+
+
+def test_every_word_is_predicted_once_in_training():
+    seen = []
+    texts = [np.arange(5, dtype=np.uint16), np.zeros(0, np.uint16), np.array([9, 8, 7], np.uint16)]
+    places = masked_lm.Places(texts, 99)
+    for turn in range(masked_lm.ROUNDS):
+        seen += places.row[places.words[places.place % masked_lm.ROUNDS == turn]].tolist()
+    assert sorted(seen) == [0, 1, 2, 3, 4, 7, 8, 9]
+    assert places.around(places.words)[[0, 2, 5]].tolist() == [[99, 99, 1, 2], [0, 1, 3, 4], [99, 99, 8, 7]]
+
+
 def test_words_outside_the_vocabulary_keep_their_counts(spark, monkeypatch):
     monkeypatch.setattr(masked_lm, "VOCABULARY", 40)
     common = " ".join(f"w{k}" for k in range(40))
