@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import iso_date
+from ..session import written
 from .history import attach_scalars
 from .relational import pad_siren, pick_one_per_key
 
@@ -232,19 +233,18 @@ def extraction_coverage(store: DataFrame) -> DataFrame:
 # ---- idempotent store merges ------------------------------------------------------------------
 
 def new_store_rows(batch: DataFrame, store: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Batch rows whose (siren, date_cloture) is not yet stored, with fresh ids and the run time.
-
-    Ids continue after the store's largest id; ``monotonically_increasing_id``
-    keeps them unique without a single-partition numbering step.
-    """
-    keys = store.select("siren", "date_cloture")
-    fresh = batch.join(keys, ["siren", "date_cloture"], "left_anti")
+    """Batch rows whose (siren, date_cloture) is not yet stored, with the run time and ids that follow the store's largest."""
+    fresh = batch.join(store.select("siren", "date_cloture"), ["siren", "date_cloture"], "left_anti")
+    # the partition goes into the upper bits of this number, the place in it into the lower 33
+    number = F.monotonically_increasing_id()
+    fresh = written(fresh.select("siren", "date_cloture", "confidentialite", F.col(payload_col).alias("donnees_liasses"),
+                                 F.current_timestamp().alias("created_at"), "source", F.shiftright(number, 33).alias("_part"),
+                                 number.bitwiseAND((1 << 33) - 1).alias("_at")), "new-filings")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    parts = fresh.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     top = store.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    fresh = attach_scalars(fresh, top)
-    return fresh.select(
-        (F.col("_max_id") + 1 + F.monotonically_increasing_id()).alias("id"), "siren", "date_cloture",
-        "confidentialite", F.col(payload_col).alias("donnees_liasses"),
-        F.current_timestamp().alias("created_at"), "source")
+    placed = attach_scalars(fresh.join(F.broadcast(parts), "_part"), top)
+    return placed.withColumn("id", F.col("_max_id") + F.col("_before") + F.col("_at") + 1).select(*STORE_COLUMNS)
 
 
 def backup_offers(backups: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str,
                      payload_col: str = "payload") -> dict[str, int]:
     """Append the batch's new keys to the store at ``store_path``; existing rows win."""
     store = spark.read.parquet(store_path)
-    fresh = written(Fi.new_store_rows(batch, store, payload_col).select(*Fi.STORE_COLUMNS), "new-filings")
+    fresh = written(Fi.new_store_rows(batch, store, payload_col), "merge")
     fresh.write.mode("append").parquet(store_path)
     counts = {"rows_offered": batch.count(), "rows_inserted": fresh.count()}
     LOG.info("filings store: %s", counts)

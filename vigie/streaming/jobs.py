@@ -42,14 +42,30 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return writer.start()
 
 
+def without_late(batch: DataFrame, seen_path: str) -> DataFrame:
+    """The bodies of a micro-batch but those fetched before one that was already processed for the same file."""
+    session = batch.sparkSession
+    if not path_exists(session, seen_path):
+        return batch
+    files = batch.select("file_name").distinct()
+    latest = session.read.parquet(seen_path).join(files, "file_name", "left_semi").groupBy("file_name").agg(F.max("fetched_at").alias("_latest"))
+    return batch.join(latest, "file_name", "left").where(F.col("_latest").isNull() | (F.col("fetched_at") >= F.col("_latest"))).drop("_latest")
+
+
 def ingest_filings_stream(spark: SparkSession, responses: DataFrame, store_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Extract filings from each micro-batch of responses and append the keys not yet stored."""
+    """Extract filings from each micro-batch of responses and append the keys not yet stored.
+
+    The time of each file's latest body is kept beside the checkpoint, so an older body that lands later adds nothing,
+    also after a restart. It is noted after the filings: a batch that runs twice meets its own notes, which let bodies
+    of the same time pass, and finds its keys stored.
+    """
+    seen_path = f"{checkpoint}-seen"
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        extracted = Fi.extract_filings(batch)
         store = batch.sparkSession.read.parquet(store_path)
-        fresh = Fi.new_store_rows(extracted, store)
-        fresh.select(*Fi.STORE_COLUMNS).write.mode("append").parquet(store_path)
+        Fi.new_store_rows(Fi.extract_filings(without_late(batch, seen_path)), store).write.mode("append").parquet(store_path)
+        batch.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at")).write.mode("append").parquet(seen_path)
 
     return _run(responses, handle, checkpoint, available_now)
 
