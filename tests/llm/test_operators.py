@@ -5,6 +5,7 @@ All texts, pages and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -12,9 +13,10 @@ import re
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
-from vigie.llm import decontaminate, jaccard, masked_lm, pieces, quality, sharding, token_counts, topk, toxicity, warc
+from vigie.llm import decontaminate, jaccard, masked_lm, pieces, quality, queries, sharding, token_counts, topk, toxicity, warc
 from vigie.session import fresh_work_path
 
 DOCS = "doc_id long, text string"
@@ -142,6 +144,48 @@ def test_names_that_open_sentences_may_differ():
     assert held("Who knows?", ["Somebody knows?", "Who knows?"]) == [False, True]
 
 
+def test_short_items_match_whole_sentences_only():
+    texts = ["I have 7 pears and nothing else.", "The answer is yes, of course.", "He said 42. Then he left.", "What is it? 42. Really.", "So. Yes. And no.",
+             "It was\n12 km\naway", "It was 12 km away", "13 km"]
+    assert held("42", texts) == [False] * 3 + [True] + [False] * 4
+    assert held("Yes", texts) == [False] * 4 + [True] + [False] * 3
+    assert held("12 km", texts) == [False] * 5 + [True] + [False] * 2
+    assert held("11 12 13 14 15 16 17 18 19 20", ["1 2 3 4 5 6 7 8 9 10", "11 12 13 14 15 16 17 18 19 20"]) == [False, True]
+
+
+def test_punctuation_does_not_tell_values_apart():
+    item = "A farmer met Anna on the road to town and later gave twelve old apples to Anna."
+    two = item.replace("met Anna", "met Bella").replace("to Anna", "to Clara")
+    assert held(item, [item.replace("Anna", "Bella"), two]) == [True, False]
+
+
+def test_long_white_space_does_not_change_token_counts(spark, monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["a  b", "one   two\n\n\nthree   ", "    ", "\t\t\tx \u3000\u3000\u3000\u3000y", "", None, "  lead"]
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+    whole, spaces = (tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=table, special_tokens={}) for split in (token_counts.SPLIT, r"\s+"))
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("10000", "2")))
+    assert [list(token_counts._parts(text)) for text in ("a  b", "c  ")] == [["a", " ", " b"], ["c", "  ", ""]]
+    for text in filter(None, texts):
+        cut = [token for k, part in enumerate(token_counts._parts(text)) for token in (spaces if k % 2 else whole).encode_ordinary(part)]
+        assert cut == whole.encode_ordinary(text)
+    monkeypatch.undo()
+    long = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, " " * 1_000_000), (3, None)], DOCS)
+    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(long, ranks).collect()}
+    assert found[3] == 0 and found[1] == found[2] + 1  # "a" and " b" in place of one space
+
+
+def test_token_totals_equal_plain_counts(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    plain = token_counts.count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), ranks, ["source", "lang"]).groupBy("source", "lang").agg(
+        F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
+    got = queries.token_totals(spark, folder)
+    assert {r["tokenizer"] for r in got.collect()} == {"byte_bpe_50k.tiktoken"}
+    assert got.drop("tokenizer").exceptAll(plain).count() == 0 == plain.exceptAll(got.drop("tokenizer")).count()
+
+
 def test_pieces_restore_texts_and_take_the_best_path():
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", None, "", "  two  spaces\n\nlines\t", "▁ marker 日本 😀", "a" * 300, " ".join(words(5, 400))]

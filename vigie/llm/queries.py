@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigie.llm import (clusters, decontaminate, jaccard, masked_lm, pieces, quality, ranked_search, secrets, sharding, token_counts,
                        topk, toxicity, warc)
-from vigie.session import fresh_work_path
+from vigie.session import fresh_work_path, written
 from vigie.tables import read_table
 
 
@@ -67,19 +67,36 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None =
 
 
 def token_totals(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a newly loaded store.
+    """Documents and tokens by source, language and tokenizer version, from a store that has seen every kind of change.
 
+    All documents are first loaded with estimates (a token for four bytes). Batch by batch the counts then replace
+    them: one half as revisions, the other as deletes and inserts. One batch is sent twice.
     The rank file defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names; its name is the version.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    version = os.path.basename(ranks_file)
     store = fresh_work_path(spark, "token-store")
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "source", "lang"])
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    counted = written(token_counts.count_tokens(documents.withColumn("size", size), ranks_file, ["doc_id", "source", "lang", "size"]), "token-counts")
+
     none = F.lit(None).cast("string")
-    changes = token_counts.count_tokens(documents, ranks_file, ["source", "lang"]).select(
-        F.lit("insert").alias("op"), "source", "lang", F.lit(version).alias("tokenizer"), F.col("n_tokens").alias("tokens"),
-        none.alias("old_source"), none.alias("old_lang"), none.alias("old_tokenizer"), F.lit(0).alias("old_tokens"))
-    token_counts.commit_batch(spark, store, "first-load", changes)
+    exact = [F.col("source"), F.col("lang"), F.lit(os.path.basename(ranks_file)), F.col("n_tokens")]
+    estimate = [F.col("source"), F.col("lang"), F.lit("estimate"), F.floor(F.col("size") / 4)]
+    nothing = [none, none, none, F.lit(0).cast("long")]
+
+    def change(op: str, now: list[Column], before: list[Column]) -> Column:
+        names = [*token_counts.GROUP, "tokens"]
+        return F.struct(F.lit(op).alias("op"), *[c.alias(n) for c, n in zip(now, names)], *[c.alias(f"old_{n}") for c, n in zip(before, names)])
+
+    def commit(batch: str, rows: DataFrame, *changes: Column) -> None:
+        token_counts.commit_batch(spark, store, batch, rows.select(F.explode(F.array(*changes)).alias("c")).select("c.*"))
+
+    commit("estimates", counted, change("insert", estimate, nothing))
+    part = F.pmod(F.xxhash64("doc_id", "size"), F.lit(4))
+    for number in (0, 1, 1):
+        commit(f"revised-{number}", counted.where(part == number), change("revise", exact, estimate))
+    for number in (2, 3):
+        commit(f"replaced-{number}", counted.where(part == number), change("delete", nothing, estimate), change("insert", exact, nothing))
     return token_counts.totals(spark, store)
 
 

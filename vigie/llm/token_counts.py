@@ -10,8 +10,9 @@ commit table says which attempt counts.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,36 @@ GROUP = ["source", "lang", "tokenizer"]
 SIGNS = {"insert": (0, 1), "delete": (-1, 0), "revise": (-1, 1)}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space so long that the pattern above could run out of stack on them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A text cut at very long white space; every other part is such white space, and one word to the tokenizer.
+
+    The pattern leaves the last character of white space to what follows, unless the text ends with it."""
+    start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        yield from (text[start:run.start()], text[run.start():end])
+        start = end
+    yield text[start:]
+
 
 def count_tokens(documents: DataFrame, ranks_file: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``keys`` and n_tokens of every whole text under a byte-level BPE rank file; null texts have none."""
+    """``keys`` and n_tokens of every whole text under a byte-level BPE rank file.
+
+    Null and empty texts have none, repeated rows are counted each, and an empty table gives no rows.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    made: list[tiktoken.Encoding] = []
+    made: list[tiktoken.Encoding] = []  # for texts, and for white space as one word
 
     def count(texts: Texts) -> tuple[None, list[pa.Array]]:
         if not made:  # once in a task
-            made.append(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}))
-        return None, [pa.array(np.array([len(made[0].encode_ordinary(text)) if text else 0 for text in texts], np.int64))]
+            made.extend(tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=shared.value, special_tokens={}) for split in (SPLIT, r"\s+"))
+        return None, [pa.array(np.array([sum(len(made[k % 2].encode_ordinary(part)) for k, part in enumerate(_parts(text or ""))) for text in texts], np.int64))]
 
     return map_texts(documents, keys, "n_tokens long", count)
 
@@ -65,7 +84,7 @@ def commit_batch(spark: SparkSession, store: str, batch: str, changes: DataFrame
     """Add a batch's changes to the store; false if that batch was committed before.
 
     The last step appends one row to the commit table. If two attempts of a batch both get there,
-    only the first by name counts.
+    only the first by name counts. An empty batch is committed too; equal changes in a batch count each.
     """
     if path_exists(spark, f"{store}/commits") and spark.read.parquet(f"{store}/commits").where(F.col("batch") == batch).head(1):
         return False

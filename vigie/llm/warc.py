@@ -29,6 +29,8 @@ from vigie.session import fresh_work_path
 
 #: A new archive begins when the current one holds so many bytes before compression.
 ARCHIVE_BYTES = 32 << 20
+#: Compressed bytes that a task reads back.
+READ_BYTES = 4 << 20
 #: Shorter payloads are always stored, as a revisit record would save nothing.
 REVISIT_FROM_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -220,7 +222,8 @@ def archive_pages(spark: SparkSession, pages: DataFrame, folder: str | None = No
                         for offset, length, entry in normalise_archive(f"{folder}/raw/{name}", target, places)]
                 yield pd.DataFrame(rows, columns=["archive", "offset", "length", "record_id", "record_type"])
 
-    (archives.join(listed, "archive", "left").select("archive", "revisits")
+    # Rows that name archives are small, so without a number Spark would put them into one task.
+    (archives.join(listed, "archive", "left").select("archive", "revisits").repartition(max(archives.count(), 1))
      .mapInPandas(normalise, "archive string, offset long, length long, record_id string, record_type string")
      .write.parquet(f"{folder}/index"))
     return spark.read.parquet(f"{folder}/index")
@@ -252,6 +255,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                                               "refers_to", "archive", "offset"], dtype=object).astype(
                 {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64", "offset": "int64"})
 
-    return index.select("archive", "offset", "length").mapInPandas(
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // READ_BYTES)
+    return index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
               "archive string, offset long")
