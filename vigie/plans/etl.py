@@ -150,8 +150,8 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_financials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Figures per usable stored filing; rows with non-zero assets are written as CSV (to a fresh work path by default)."""
-    fin = Fi.compute_financials(_store(spark, data_dir))
-    fin.where(F.col("total_assets") != 0).write.mode("overwrite").option("header", True).csv(output or fresh_work_path(spark, "financials"))
+    fin = written(Fi.compute_financials(_store(spark, data_dir)), "financials")
+    fin.where(F.col("total_assets") != 0).write.mode("overwrite").option("header", True).csv(output or fresh_work_path(spark, "financials-csv"))
     return fin
 
 
