@@ -69,6 +69,16 @@ def test_jaccard_links_texts_with_words_appended(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {key: key - key % 2 for key, _ in rows}
 
 
+def test_a_large_family_of_near_copies_is_one_class(spark):
+    base = words(7, 60)
+    rows = [(k, " ".join([*base[:k % 50], f"changed{k}", *base[k % 50 + 1:]])) for k in range(1500)]
+    apart = [(2000 + k, " ".join([*base[:30], *words(100 + k, 40)])) for k in range(50)]  # half the passage, then other words
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.jaccard_components(spark, spark.createDataFrame(rows + apart, DOCS)).collect()}
+    near = {key: shingles(text) for key, text in rows[:50]}
+    assert all(len(near[0] & own) * 100 >= 80 * len(near[0] | own) for own in near.values())
+    assert got == {**{key: 0 for key, _ in rows}, **{key: key for key, _ in apart}}
+
+
 def test_archives_hold_every_page_once(spark):
     long = "<p>" + "x" * 200
     rows = [(3, "http://a", long), (1, None, long), (2, "http://b\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "é" * 60)]

@@ -10,9 +10,12 @@ by the pigeonhole principle two similar sets agree on a whole segment subset.
 * The index counts how many sets hold each segment subset. A set then looks for
   partners only in its H + 1 rarest subsets (the cheapest allocation that still
   meets every partner), so passages shared by thousands of documents cost nothing.
-* Sets that meet in a chosen subset form families, and within families every
-  pair is verified exactly, in blocks. Only links that connect new sets are kept,
-  so a group of copies never turns into all its pairs.
+* Sets that meet in a chosen subset are first compared with single examples of
+  those they meet, so a large group of near copies becomes one class after about
+  as many comparisons as it has sets.
+* Where sets of different classes still meet, they form families, and within
+  families every pair is verified exactly, in blocks. Only links that connect new
+  sets are kept, so a group of copies never turns into all its pairs.
 
 Equal sets are joined before all this and count once.
 """
@@ -20,6 +23,7 @@ Equal sets are joined before all this and count once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,11 @@ from vigie.session import fresh_work_path
 
 #: Index entries that a task gathers before it passes them on.
 FLUSH_ENTRIES = 1_000_000
+#: Index entries that are sorted together.
+PART_ENTRIES = 1_000_000
+#: How often sets are compared with an example, and how many of them share one copy of it.
+EXAMPLE_ROUNDS = 2
+EXAMPLE_SETS = 256
 #: Sets of one family that are compared at a time, and shingles in one product.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 4096
@@ -94,25 +103,25 @@ def index_entries(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.
 
 
 def describe_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each document: doc_id, n_shingles, set_id (null without words) and spare keys by role."""
+    """For each document: doc_id, n_shingles, set_id (null without words), index keys, and spare ones by role."""
     def describe(texts: Texts) -> tuple[None, list[pa.Array]]:
         rows = []
         for own in shingle_sets(texts, size):
-            spare = {role: spare for role, _, spare in index_entries(own, percent)} if len(own) else {}
-            rows.append((len(own), set_identity(own) if len(own) else None, spare.get(0), spare.get(1)))
+            entries = list(index_entries(own, percent)) if len(own) else []
+            spare = {role: spare for role, _, spare in entries}
+            rows.append((len(own), set_identity(own) if len(own) else None, sum(len(keys) for _, keys, _ in entries),
+                         spare.get(0), spare.get(1)))
         return None, [pa.array(column, pa.int64()) for column in zip(*rows)]
 
-    return map_texts(documents, "doc_id", "n_shingles long, set_id long, spare_0 long, spare_1 long", describe)
+    return map_texts(documents, "doc_id", "n_shingles long, set_id long, n_keys long, spare_0 long, spare_1 long", describe)
 
 
-def shared_keys(documents: DataFrame, size: int, percent: int) -> DataFrame:
+def shared_keys(documents: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
     """The index keys that several sets hold: view (set_id * 2 + role), key, n_sets, leader.
 
     Tasks pack their entries by hash part, so the exchange moves a few large
-    arrays; each part is sorted on its own. A set counts once however many documents have it.
+    arrays; each of the ``parts`` is sorted on its own. A set counts once however many documents have it.
     """
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def pack(keys: list[np.ndarray], views: list[np.ndarray]) -> pa.RecordBatch:
         key, view = np.concatenate(keys), np.concatenate(views)
         part = (key >> np.uint64(1)) % np.uint64(parts)
@@ -157,7 +166,35 @@ def shared_keys(documents: DataFrame, size: int, percent: int) -> DataFrame:
         return pd.DataFrame({"view": view, "key": key.view(np.int64), "n_sets": n, "leader": leader})[shared]
 
     return (documents.select("text").mapInArrow(emit, "part long, keys binary, views binary")
-            .groupBy("part").applyInPandas(count, "view long, key long, n_sets long, leader long"))
+            .repartition(parts, "part").groupBy("part").applyInPandas(count, "view long, key long, n_sets long, leader long"))
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of sorted shingles link."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def compare_with_examples(meetings: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Verified links (a, b) between the sets ``a`` and their examples ``b``.
+
+    ``meetings`` has a, b and ``pieces``, how many copies of the example to deal out, so that a popular one
+    doesn't draw all its sets into one task.
+    """
+    dealt = meetings.withColumn("piece", F.pmod(F.xxhash64("a"), "pieces")).join(shingles.withColumnRenamed("set_id", "a"), "a")
+    examples = (meetings.select("b", "pieces").distinct()
+                .join(shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("example")), "b")
+                .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))))
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [[np.frombuffer(value.as_buffer(), np.uint64) for value in batch.column(name)] for name in ("shingles", "example")]
+            linked = [similar(own, other, percent) for own, other in zip(*sets)]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return dealt.join(examples, ["b", "pieces", "piece"]).select("a", "b", "shingles", "example").mapInArrow(verify, "a long, b long")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -197,9 +234,11 @@ def linking_pairs(names: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     return links
 
 
-def verify_families(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within families, from rows of family, n_members, set_id and shingles."""
-    parts = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def verify_families(members: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Links (a, b) within families, from rows of family, n_members, set_id and shingles.
+
+    Small families are dealt to ``parts`` groups of several.
+    """
     blocks = F.ceil(F.col("n_members") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -237,9 +276,10 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5,
 
     described = stored(describe_sets(documents, size, percent), "described")
     sets = stored(described.where("set_id IS NOT NULL").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("first_doc"), F.min("spare_0").alias("spare_0"),
-                       F.min("spare_1").alias("spare_1")), "sets")
-    shared = stored(shared_keys(documents, size, percent), "shared")
+                  .agg(F.min("doc_id").alias("first_doc"), F.min("n_keys").alias("n_keys"),
+                       F.min("spare_0").alias("spare_0"), F.min("spare_1").alias("spare_1")), "sets")
+    entries = sets.agg(F.sum("n_keys")).first()[0] or 0
+    shared = stored(shared_keys(documents, size, percent, 1 + entries // PART_ENTRIES), "shared")
 
     # Unshared keys come first in every set's order; what is still needed are its rarest shared keys.
     spares = sets.select(F.explode(F.array(
@@ -250,16 +290,12 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5,
         .select("view", (F.col("n") - F.col("spare")).alias("wanted")).where("wanted > 0")
     wanted = stored(wanted, "wanted")
     rarest = Window.partitionBy("view").orderBy((F.col("key") % 2 != 0), "n_sets", "key")
-    chosen = (shared.join(wanted, "view").withColumn("place", F.row_number().over(rarest))
-              .where("place <= wanted").select(F.shiftright("view", 1).alias("a"), F.col("leader").alias("b")).distinct())
-    families = connected_components(chosen)
-
-    counted = families.groupBy("component").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    counted = stored(counted, "families")
-    members = stored(families.join(counted, "component")
-                     .select(F.col("node").alias("set_id"), F.col("component").alias("family"), "n_members")
-                     .join(sets.select("set_id", "first_doc"), "set_id"), "members")
-    wanted_docs = members.select("first_doc")
+    # Similar sets choose a common key, and so meet under its leader.
+    meetings = stored(shared.join(wanted, "view").withColumn("place", F.row_number().over(rarest)).where("place <= wanted")
+                      .groupBy(F.shiftright("view", 1).alias("a"), "leader").agg(F.count("*").alias("n_keys")), "meetings")
+    crowded = meetings.groupBy("leader").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high")
+    meetings = stored(meetings.join(crowded, "leader", "left_semi"), "crowded")
+    wanted_docs = stored(meetings.select(F.col("a").alias("set_id")).distinct().join(sets, "set_id").select("first_doc"), "wanted-docs")
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_parts(batches):
@@ -268,9 +304,29 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, size: int = 5,
                                               pa.array([own.tobytes() for own in found], pa.binary())], names=["set_id", "shingles"])
 
     texts = documents.select("doc_id", "text").join(wanted_docs, F.col("doc_id").eqNullSafe(F.col("first_doc")), "left_semi")
-    found = texts.select("text").mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"])
-    links = verify_families(members.drop("first_doc").join(found, "set_id"), percent)
-    classes = connected_components(links)
+    found = stored(texts.select("text").mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
+
+    links, classed = [], meetings.withColumn("class", F.col("a"))
+    for turn in range(EXAMPLE_ROUNDS):
+        # Two sets drawn from each meeting are its examples; a set takes one from another class than its own.
+        drawn = F.struct(F.xxhash64("a", F.lit(turn)).alias("draw"), "class", "a")
+        examples = classed.groupBy("leader").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last"), F.count("*").alias("n"))
+        other = F.when(F.col("first.class") != F.col("class"), F.col("first.a")).when(F.col("last.class") != F.col("class"), F.col("last.a"))
+        best = F.max(F.struct("n_keys", F.col("other").alias("b"), F.ceil(F.col("n") / EXAMPLE_SETS).alias("pieces"))).alias("best")
+        pairs = (classed.join(examples, "leader").withColumn("other", other).where("other IS NOT NULL")
+                 .groupBy("a").agg(best).select("a", "best.b", "best.pieces"))
+        links.append(stored(compare_with_examples(stored(pairs, f"pairs-{turn}"), found, percent), f"links-{turn}"))
+        classes = connected_components(reduce(DataFrame.union, links)).select(F.col("node").alias("a"), F.col("component").alias("class"))
+        classed = stored(meetings.join(classes, "a", "left").withColumn("class", F.coalesce("class", "a")), f"classed-{turn}")
+
+    # Only where several classes still meet can links be missing.
+    mixed = classed.groupBy("leader").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    families = connected_components(classed.join(mixed, "leader", "left_semi").select("a", F.col("leader").alias("b")))
+    counted = stored(families.groupBy("component").agg(F.count("*").alias("n_members")).where("n_members > 1"), "families")
+    members = stored(families.join(counted, "component")
+                     .select(F.col("node").alias("set_id"), F.col("component").alias("family"), "n_members"), "members")
+    links.append(verify_families(members.join(found, "set_id"), percent, 1 + members.count() // BLOCK_SETS))
+    classes = connected_components(reduce(DataFrame.union, links))
 
     smallest = (classes.join(sets.select(F.col("set_id").alias("node"), "first_doc"), "node").groupBy("component")
                 .agg(F.min("first_doc").alias("component_id")))
