@@ -10,6 +10,7 @@ truthiness rules need (number 0 is empty, the string "0" is not).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,7 +195,11 @@ def _figure(top: Column, items: Column, use_items: Column, codes: Sequence[str])
 
 def financial_figures(store: DataFrame) -> DataFrame:
     """Raw (signed) assets, revenue and net result of usable stored filings, with payload flags."""
-    rows = store.where(usable_payload(F.col("donnees_liasses")))
+    return payload_figures(store.where(usable_payload(F.col("donnees_liasses"))))
+
+
+def payload_figures(rows: DataFrame) -> DataFrame:
+    """The figures of every row; a payload that holds none gives zeros."""
     top, items, nested = payload_items(F.col("donnees_liasses"))
     rows = rows.select("id", "siren", "date_cloture", top.alias("_top"), items.alias("_items"),
                        nested.alias("nested"))
@@ -230,6 +235,32 @@ def extraction_coverage(store: DataFrame) -> DataFrame:
         F.count_if(F.col("nested")).alias("nested_payloads"))
 
 
+def reconcile_filings(store: DataFrame, responses: DataFrame, backups: DataFrame) -> DataFrame:
+    """Which filings the store lacks, holds without figures, or holds with other figures than another source.
+
+    Each source has siren, date_cloture and payload. A filing is 'missing' from the store; 'empty' there while
+    another source has figures; 'different' from the figures of another source; or 'ok'. Where a source repeats a
+    filing, one of its payloads with the largest figures speaks for it. Rows without siren or date are left out.
+    """
+    names = ["store", "responses", "backups"]
+    rows = reduce(DataFrame.unionByName, [
+        source.select(F.lit(k).alias("id"), "siren", "date_cloture", F.col("payload").alias("donnees_liasses"))
+        for k, source in enumerate((store, responses, backups))]).where("siren IS NOT NULL AND date_cloture IS NOT NULL")
+    figures = payload_figures(rows).select("id", "siren", "date_cloture", F.struct(
+        F.abs("assets_raw").alias("assets"), F.abs("revenue_raw").alias("revenue"), "net_result").alias("figures"))
+    per = figures.groupBy("siren", "date_cloture").agg(*[F.max(F.when(F.col("id") == k, F.col("figures"))).alias(name) for k, name in enumerate(names)])
+
+    def readable(name: str) -> Column:
+        return reduce(Column.__or__, [F.coalesce(F.col(f"{name}.{f}") != 0, F.lit(False)) for f in ("assets", "revenue", "net_result")])
+
+    others = names[1:]
+    elsewhere = reduce(Column.__or__, [readable(name) for name in others])
+    differs = reduce(Column.__or__, [readable(name) & ~F.col(name).eqNullSafe(F.col("store")) for name in others])
+    status = (F.when(F.col("store").isNull(), "missing").when(~readable("store") & elsewhere, "empty")
+              .when(readable("store") & differs, "different").otherwise("ok"))
+    return per.select("siren", "date_cloture", *[F.col(name).isNotNull().alias(f"in_{name}") for name in names], status.alias("status"))
+
+
 # ---- idempotent store merges ------------------------------------------------------------------
 
 def new_store_rows(batch: DataFrame, store: DataFrame, payload_col: str = "payload") -> DataFrame:

@@ -8,7 +8,7 @@ ever run over already-aggregated tables whose size is bounded by a code domain
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,34 +109,25 @@ def sector_hazard(df: DataFrame, sector_codes: Sequence[str] | None = None, min_
                   max_age: int = 35) -> DataFrame:
     """Deaths at exactly age a over companies aged a or more, per sector and integer age.
 
-    A company is exposed at integer a when age >= a, that is floor(age) >= a, so
-    one aggregation by (sector, floor(age)) and a reverse running sum over a
-    dense grid of ages give every exposure count; the grid holds at most
-    max_age + 2 rows per sector.
+    A company is exposed at integer a when age >= a, that is floor(age) >= a. One aggregation by
+    (sector, floor(age)) therefore gives all counts; older companies than max_age share one
+    floor, so a sector's list of counts has at most max_age + 2 entries.
     """
-    base = df.where(F.col("sector_code").isNotNull())
+    base = df.where(F.col("sector_code").isNotNull() & (F.col("age") >= 0))
     if sector_codes is not None:
         base = base.where(F.col("sector_code").isin(list(sector_codes)))
-    top = max_age + 1
-    floor_age = F.least(F.floor(F.col("age")), F.lit(top)).cast("int")
-    exact = (F.col("age") == F.floor(F.col("age"))) & (F.col("closed") == 1)
-    by_floor = (base.select("sector_code", floor_age.alias("a"))
-               .where(F.col("a") >= 0)
-               .groupBy("sector_code", "a").agg(F.count(F.lit(1)).alias("_n")))
-    deaths = (base.where(exact & (F.col("age") >= 0) & (F.col("age") <= max_age))
-              .select("sector_code", F.col("age").cast("int").alias("a"))
-              .groupBy("sector_code", "a").agg(F.count(F.lit(1)).alias("deaths")))
-    grid = (base.select("sector_code").distinct()
-            .select("sector_code", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("a")))
-    out = grid.join(by_floor, ["sector_code", "a"], "left").join(deaths, ["sector_code", "a"], "left")
-    win = Window.partitionBy("sector_code").orderBy(F.col("a").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = out.withColumn("exposed", F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(win))
-    out = out.withColumn("deaths", F.coalesce(F.col("deaths"), F.lit(0)).cast("long"))
-    out = out.where((F.col("a") <= max_age) & (F.col("exposed") > min_exposed))
-    return out.select("sector_code", F.col("a").alias("age_years"), "deaths",
-                      F.col("exposed").cast("long").alias("exposed"),
-                      (F.lit(100.0) * F.col("deaths") / F.col("exposed")).alias("hazard"))
+    died = (F.col("age") == F.floor(F.col("age"))) & (F.col("closed") == 1)
+    counts = (base.groupBy("sector_code", F.least(F.floor(F.col("age")), F.lit(max_age + 1)).cast("int").alias("a"))
+              .agg(F.count(F.lit(1)).alias("n"), count_where(died).alias("deaths"))
+              .groupBy("sector_code").agg(F.collect_list(F.struct("a", "n", "deaths")).alias("counts")))
+
+    def total(field: str, where: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("counts", where), F.lit(0).cast("long"), lambda s, c: s + c[field])
+
+    out = counts.withColumn("age_years", F.explode(F.sequence(F.lit(0), F.lit(max_age)))).select(
+        "sector_code", "age_years", total("deaths", lambda c: c["a"] == F.col("age_years")).alias("deaths"),
+        total("n", lambda c: c["a"] >= F.col("age_years")).alias("exposed"))
+    return out.where(F.col("exposed") > min_exposed).withColumn("hazard", F.lit(100.0) * F.col("deaths") / F.col("exposed"))
 
 
 def largest_groups(df: DataFrame, key: str, n: int, where: Column | None = None) -> DataFrame:
@@ -395,6 +386,21 @@ def large_employers(df: DataFrame, min_band: int = 10) -> DataFrame:
                  count_where(large & open_).alias("large_open"), count_where(open_).alias("open_companies")))
 
 
+def department_scorecard(df: DataFrame, mature_years: float = 10, large_band: int = 10) -> DataFrame:
+    """Raw closure rate of every department beside the plain mean of all, its lasting companies and large employers."""
+    open_ = F.col("closed") == 0
+    per = df.groupBy("department").agg(
+        F.count(F.lit(1)).alias("companies"),
+        round_half_even(F.lit(100.0) * F.avg("closed"), 2).alias("closure_pct"),
+        count_where(open_).alias("open_companies"),
+        round_half_even(F.lit(100.0) * F.avg(F.when(open_, (F.col("age") > mature_years).cast("int"))), 2).alias("mature_pct"),
+        count_where(open_ & (F.col("headcount_band") >= large_band)).alias("large_open"))
+    national = F.avg("closure_pct").over(Window.partitionBy())  # one row for each department
+    return per.withColumn("national_closure_pct", national).select(
+        "department", "companies", "closure_pct", "national_closure_pct",
+        (F.col("closure_pct") - F.col("national_closure_pct")).alias("gap"), "open_companies", "mature_pct", "large_open")
+
+
 def department_benchmark(df: DataFrame, department: str = "75") -> DataFrame:
     """One department's closure percent and lifespan beside the plain means of departments."""
     per = (df.where(F.col("department").isNotNull()).groupBy("department")

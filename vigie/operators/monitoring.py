@@ -50,3 +50,29 @@ def model_drift(scores: DataFrame) -> DataFrame:
     return history.select(monday(F.col("scored_at")).alias("week"), "risk", change.alias("change")).groupBy("week").agg(
         F.count(F.lit(1)).alias("scores"), F.count_if(F.col("risk").isNull()).alias("failed"), F.avg("risk").alias("mean_prob_3y"),
         F.count("change").alias("rescored"), F.avg("change").alias("mean_change"))
+
+
+#: Fewest employees in each headcount band, from band 0.
+FEWEST_STAFF = [0, 1, 3, 6, 10, 20, 50, 100, 200, 250, 500, 1000]
+
+
+def jobs_at_risk(scored: DataFrame) -> DataFrame:
+    """Expected closures within one and three years, and the jobs behind them, by department and sector.
+
+    The chance to close is the one that remains at the age a company has reached. Subtotals have null in place of
+    the department, the sector or both. A company without department or sector counts only in totals over it.
+    """
+    def survival(age: Column) -> Column:
+        z = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), (F.ln(age) - F.col("mu")) / F.col("sigma")))
+        return F.when(age <= 0, 1.0).otherwise(1 / (1 + F.exp(z)))
+
+    age = F.col("age")
+    staff = F.coalesce(F.get(F.array(*map(F.lit, FEWEST_STAFF)), F.col("headcount_band")), F.lit(0))
+    chances = scored.where("closed = 0").select("department", "sector_code", staff.cast("long").alias("staff"),
+                                                *[(1 - survival(age + years) / survival(age)).alias(f"p_{years}") for years in (1, 3)])
+    totals = chances.cube("department", "sector_code").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("p_1").alias("closures_1y"), F.sum("p_3").alias("closures_3y"),
+        F.sum("staff").alias("jobs"), F.sum(F.col("staff") * F.col("p_3")).alias("jobs_at_risk_3y"),
+        *[F.grouping(key).alias(f"all_{key}") for key in ("department", "sector_code")])
+    named = [F.col(key).isNotNull() | (F.col(f"all_{key}") == 1) for key in ("department", "sector_code")]
+    return totals.where(named[0] & named[1]).drop("all_department", "all_sector_code")

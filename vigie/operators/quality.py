@@ -123,26 +123,14 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return attach_scalars(per, total).select("value", "rows", (F.col("rows") / F.col("_total")).alias("share"))
 
 
-def approx_distinct_companies(df: DataFrame, rsd: float = 0.01, exact_below: int = 1500) -> DataFrame:
-    """Distinct companies and exact rows per (raw department, activity division).
-
-    Large groups use a HyperLogLog++ sketch (relative error ``rsd``). Groups whose
-    sketch is below ``exact_below`` are recounted exactly, since the sketch's
-    absolute error matters there; only their rows are shuffled by (group, siren).
-    The group list is bounded by the department and division code domains, so it
-    is broadcast.
+def approx_distinct_companies(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct companies, estimated, and exact rows per (raw department, activity division).
+
+    A theta sketch keeps the 2 ** ``log_entries`` smallest hashes of a group: up to that many companies the count
+    is exact, beyond it the standard error is 0.8 %. Sketches are merged before the shuffle.
     """
     keyed = df.select(F.col("codedepartementetablissement").alias("department"),
                       F.substring(F.col("activiteprincipaleunitelegale"), 1, 2).alias("division"), "siren")
-    sketch = keyed.groupBy("department", "division").agg(
-        F.approx_count_distinct("siren", rsd).alias("_approx"), F.count(F.lit(1)).alias("rows"))
-    sketch = sketch.persist()
-    small = sketch.where(F.col("_approx") < exact_below).select("department", "division")
-    exact = (keyed.join(F.broadcast(small), ["department", "division"], "left_semi")
-             .where(F.col("siren").isNotNull())
-             .distinct()
-             .groupBy("department", "division").agg(F.count(F.lit(1)).alias("_exact")))
-    out = sketch.join(exact, ["department", "division"], "left")
-    companies = F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
-        F.col("_approx"))
-    return out.select("department", "division", companies.cast("long").alias("companies"), "rows")
+    return keyed.groupBy("department", "division").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("siren", log_entries)), F.lit(0)).cast("long").alias("companies"),
+        F.count(F.lit(1)).alias("rows"))

@@ -159,6 +159,13 @@ def financial_extraction_coverage(spark: SparkSession, data_dir: str) -> DataFra
     return Fi.extraction_coverage(_store(spark, data_dir))
 
 
+def reconcile_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the filings store against its backups and the latest responses."""
+    store = read_table(spark, data_dir, "filings_store").withColumnRenamed("donnees_liasses", "payload")
+    backups = Fi.first_offer_per_key(Fi.backup_offers(read_table(spark, data_dir, "filing_backups")))
+    return Fi.reconcile_filings(store, Fi.extract_filings(_responses(spark, data_dir)), backups)
+
+
 def sector_financial_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the companies of each sector typically file."""
     return A.sector_financial_profile(Fi.compute_financials(_store(spark, data_dir)), companies(spark, data_dir))

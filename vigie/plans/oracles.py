@@ -738,6 +738,28 @@ SELECT CAST(date_trunc('week', s.scored_at) AS DATE) AS week, count(*) AS scores
 FROM s LEFT JOIN g ON s.siren = g.siren AND s.scored_at = g.scored_at GROUP BY 1
 """
 
+JOBS_AT_RISK_SQL = f"""
+WITH c AS (
+  SELECT *, [0, 1, 3, 6, 10, 20, 50, 100, 200, 250, 500, 1000][headcount_band + 1] AS staff,
+    CASE WHEN age <= 0 THEN 1 ELSE 1 / (1 + exp(greatest(-50, least(50, (ln(nullif(greatest(age, 0), 0)) - mu) / sigma)))) END AS s0,
+    1 / (1 + exp(greatest(-50, least(50, (ln(age + 1) - mu) / sigma)))) AS s1,
+    1 / (1 + exp(greatest(-50, least(50, (ln(age + 3) - mu) / sigma)))) AS s3
+  FROM ({SCORED_COMPANIES_SQL}) WHERE closed = 0)
+SELECT department, sector_code, count(*) AS companies, sum(1 - s1 / s0) AS closures_1y, sum(1 - s3 / s0) AS closures_3y,
+  sum(staff)::BIGINT AS jobs, sum(staff * (1 - s3 / s0)) AS jobs_at_risk_3y
+FROM c GROUP BY CUBE (department, sector_code)
+"""
+
+DEPARTMENT_SCORECARD_SQL = """
+SELECT *, closure_pct - national_closure_pct AS gap FROM (
+  SELECT *, avg(closure_pct) OVER () AS national_closure_pct FROM (
+    SELECT department, count(*) AS companies, round_even(100.0 * avg(closed), 2) AS closure_pct,
+      count(*) FILTER (closed = 0) AS open_companies,
+      round_even(100.0 * avg((age > 10)::INTEGER) FILTER (closed = 0), 2) AS mature_pct,
+      count(*) FILTER (closed = 0 AND headcount_band >= 10) AS large_open
+    FROM companies GROUP BY department))
+"""
+
 CATALOG = {
     "compare_datasets": COMPARE_DATASETS_SQL,
     "build_activity_lookup": BUILD_ACTIVITY_LOOKUP_SQL,
@@ -816,6 +838,8 @@ CATALOG = {
     "risk_quintile_departments": RISK_QUINTILE_DEPARTMENTS_SQL,
     "sector_life_table": SECTOR_LIFE_TABLE_SQL,
     "status_changes": STATUS_CHANGES_SQL,
+    "jobs_at_risk": JOBS_AT_RISK_SQL,
+    "department_scorecard": DEPARTMENT_SCORECARD_SQL,
     "model_drift_by_scoring_date": MODEL_DRIFT_BY_SCORING_DATE_SQL,
 }
 

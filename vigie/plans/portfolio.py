@@ -170,6 +170,11 @@ def roc_auc_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(scored(spark, data_dir, "closed").select("closed", "mu"))
 
 
+def jobs_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open companies will close in every department and sector, and how many jobs depend on them."""
+    return N.jobs_at_risk(scored(spark, data_dir, "department", "sector_code", "headcount_band", "age", "closed"))
+
+
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open companies whose status changed between their two latest scorings."""
     return N.status_changes(companies(spark, data_dir), risk_scores(spark, data_dir))

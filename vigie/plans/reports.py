@@ -173,6 +173,11 @@ def sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm(companies(spark, data_dir, ["siren", "sector_code", "sector"]))
 
 
+def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which departments have lasting companies and large employers, and how often companies close there."""
+    return H.department_scorecard(companies(spark, data_dir))
+
+
 def sector_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each sector's companies survives each year of age."""
     return H.sector_life_table(J.dedup_companies(companies(spark, data_dir), ["sector_code", "age", "closed"]))
