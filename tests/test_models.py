@@ -163,6 +163,31 @@ def test_one_and_many_partitions_grow_the_same_trees(rows, monkeypatch):
         assert a.nodes["gain"] == pytest.approx(b.nodes["gain"])
 
 
+def test_trees_that_start_alike_share_a_job(rows, monkeypatch):
+    data, _ = rows
+    jobs, total = [], B.SpreadRows.total
+    monkeypatch.setattr(B.SpreadRows, "total", lambda self, work: jobs.append(1) or total(self, work))
+    model = B.fit_boosted(data, [B.BoostParams(rounds=30)], None, "fv", "age", "closed")[0]
+    assert model.size == 30 and len(jobs) < B.BASE_STEPS + 1.8 * 30
+
+
+def test_codes_answer_every_split():
+    draw = np.random.default_rng(3)
+    x = np.column_stack([draw.integers(0, 5, 200), np.eye(4)[draw.integers(0, 4, 200)], draw.integers(0, 2, 200)]).astype(float)
+    feature, value = np.array([0, 0, 0, 0, 1, 2, 3, 4, 5]), np.array([0.0, 1, 2, 3, 0, 0, 0, 0, 0])
+    used, lowest = np.unique(feature), value[np.unique(feature, return_index=True)[1]]
+    above = x[:, used] > lowest
+    splits = B.Splits.of(feature, value, {(i, j) for i in used for j in used if (above[:, i] & above[:, j]).any()})
+    codes = splits.codes(x)
+    assert splits.sizes == [5, 5, 2, 1]    # the four inputs of the one-hot code share one
+    answers = np.column_stack([x[:, feature] <= value, np.ones(200, dtype=bool)])
+    assert (splits.holds[np.arange(10), codes[:, splits.code]] == answers).all()
+    sums = np.zeros((splits.width, 1))
+    for (a, b), place in splits.pairs.items():
+        np.add.at(sums[place, 0], codes[:, a] * splits.sizes[b] + codes[:, b], 1)
+    assert all((splits.passing(sums, i)[:, 0] == answers[answers[:, i]].sum(axis=0)).all() for i in range(10))
+
+
 def test_gradients_match_the_slope_of_the_loss():
     margin, time, event = np.linspace(-3, 5, 9), np.full(9, 1.2), np.arange(9) % 2
     for distribution in ("logistic", "normal", "bernoulli"):
