@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigie.plans import etl, models, streams
@@ -66,6 +67,19 @@ def test_requests_are_scored_once(spark, sf0001, tmp_path):
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_requests_are_read_from_one_or_many_files(spark, sf0001, tmp_path, parts):
+    folder = str(tmp_path / "tables")
+    read_table(spark, sf0001, "companies").write.parquet(f"{folder}/companies.parquet")
+    requests = read_table(spark, sf0001, "scoring_requests").repartition(parts)
+    requests.write.parquet(f"{folder}/{'landed' if parts == 1 else 'scoring_requests.parquet'}")
+    if parts == 1:
+        os.rename(_files(f"{folder}/landed")[0], f"{folder}/scoring_requests.parquet")
+    got = streams.stream_score_requests(spark, folder, rounds=5, rate=0.3)
+    batch = models.score_requests(spark, folder, rounds=5, rate=0.3)
+    assert got.count() == batch.count() > 0 and got.exceptAll(batch).count() == 0
+
+
 def test_ids_follow_the_store_without_gaps(spark, sf0001):
     store = read_table(spark, sf0001, "filings_store")
     top, n = store.agg(F.max("id"), F.count("*")).first()

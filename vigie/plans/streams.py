@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.features import prepare_for_model
 from ..session import path_exists, work_path
 from ..streaming import jobs as S
+from ..tables import table_path
 from .etl import working_store
 from .models import score_request_rows, survival_bundle
 
@@ -43,8 +44,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     bundle, _ = survival_bundle(spark, data_dir, **params)
     base = root or _root(spark, "score-requests", data_dir)
     out = f"{base}/scored"
-    folder, pattern = (source, None) if source else (data_dir, "scoring_requests.parquet")
-    requests = S.file_stream(spark, folder, S.REQUEST_STREAM_SCHEMA, pattern, max_files)
+    # The table may be one file or a folder of files; a stream takes either when its path is a pattern.
+    landed = source or f"{table_path(data_dir, 'scoring_requests')[:-1]}[t]"
+    requests = S.file_stream(spark, landed, S.REQUEST_STREAM_SCHEMA, max_files=max_files)
     query = S.score_requests_stream(spark, requests, lambda batch: score_request_rows(prepare_for_model(batch, bundle.spec), bundle),
                                     out, f"{base}/checkpoint")
     query.awaitTermination()
