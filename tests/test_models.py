@@ -171,6 +171,22 @@ def test_trees_that_start_alike_share_a_job(rows, monkeypatch):
     assert model.size == 30 and len(jobs) < B.BASE_STEPS + 1.8 * 30
 
 
+def test_sums_of_many_trials_have_room_in_the_driver(rows, monkeypatch):
+    data, _ = rows
+    sent, total = [], B.SpreadRows.total
+
+    def watched(self, work):
+        found = total(self, work)
+        sent.append(sum(part.nbytes for part in found) * self.blocks.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(B.SpreadRows, "total", watched)
+    monkeypatch.setattr(B, "SUM_BYTES", 4 << 20)
+    monkeypatch.setattr(B, "LEAST_ROWS", 50)
+    models = B.fit_boosted(data, [B.BoostParams(rounds=2, rate=0.01 * (i + 1)) for i in range(40)], None, "fv", "age", "closed")
+    assert [m.size for m in models] == [2] * 40 and max(sent) < 1.01 * (4 << 20)
+
+
 def test_codes_answer_every_split():
     draw = np.random.default_rng(3)
     x = np.column_stack([draw.integers(0, 5, 200), np.eye(4)[draw.integers(0, 4, 200)], draw.integers(0, 2, 200)]).astype(float)
