@@ -261,3 +261,20 @@ def test_classifier_and_age_scenarios(spark, sf0001):
     plain = out.select("siren", F.col("probability").alias("p"))
     zero = scen.where(F.col("scenario") == "+0").join(plain, "siren")
     assert zero.where(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0
+
+
+def test_arrays_serve_as_features_as_vectors_do(rows):
+    data = rows[0].select("siren", "age", "closed", F.array("headcount_band", "is_ess").cast("array<double>").alias("list"))
+    data = data.withColumn("vector", array_to_vector("list"))
+    one, other = (B.fit_boosted(data, [B.BoostParams(rounds=3)], None, kind, "age", "closed")[0] for kind in ("list", "vector"))
+    assert all(np.array_equal(one.nodes[k], other.nodes[k]) for k in ("feature", "threshold", "value"))
+    scored = one.predict(one.predict(data, "list", "a"), "vector", "b")
+    assert scored.where("a is null or a != b").count() == 0
+
+
+def test_rows_reach_the_ends_that_a_walk_finds():
+    feature, threshold = np.array([[0, 1, -1, -1, 0, -1, -1] + [-1] * 8]), np.zeros((1, 15))
+    threshold[0, 4] = -2.0
+    model = B.BoostedTrees({"feature": feature, "threshold": threshold, "value": np.arange(15.0)[None]}, 0.0, B.BoostParams(rate=1.0))
+    x = np.array([[1.0, 0.0], [np.nan, 0.0], [-1.0, -1.0], [-3.0, 1.0], [-1.0, 1.0]])
+    assert model.margins(x).tolist() == [2, 2, 3, 9, 10]
