@@ -278,3 +278,11 @@ def test_rows_reach_the_ends_that_a_walk_finds():
     model = B.BoostedTrees({"feature": feature, "threshold": threshold, "value": np.arange(15.0)[None]}, 0.0, B.BoostParams(rate=1.0))
     x = np.array([[1.0, 0.0], [np.nan, 0.0], [-1.0, -1.0], [-3.0, 1.0], [-1.0, 1.0]])
     assert model.margins(x).tolist() == [2, 2, 3, 9, 10]
+
+
+def test_equal_paths_share_a_contribution_table():
+    tree = {"feature": np.array([0, -1, -1]), "threshold": np.zeros(3), "value": np.array([0.0, 1.0, 3.0]), "rows": np.array([4.0, 1.0, 3.0])}
+    one, two = (B.BoostedTrees({k: np.stack([v] * n) for k, v in tree.items()}, 0.0, B.BoostParams(rate=1.0)) for n in (1, 2))
+    x = np.array([[-1.0], [1.0]])
+    assert len(T.leaf_tables(two)) == len(T.leaf_tables(one)) == 2
+    assert np.allclose(T.contributions(x, T.leaf_tables(two)), [[-3.0], [1.0]])
