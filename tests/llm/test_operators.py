@@ -270,6 +270,15 @@ def test_words_outside_the_vocabulary_keep_their_counts(spark, monkeypatch):
     assert sizes[0] < sizes[1]
 
 
+def test_a_words_chance_within_its_class_depends_on_the_context(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "LEAST_CLASSES", 2)
+    # "redxy" and "bigxy" are equally frequent and end alike, but each stands between words of its own.
+    rows = [(k, " ".join(["one two redxy three four" if k % 2 else "five six bigxy seven eight"] * 40)) for k in range(600)]
+    rows += [(900, "one two redxy three four"), (901, "one two bigxy three four"), (902, "five six bigxy seven eight"), (903, "five six redxy seven eight")]
+    got = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score_documents(spark.createDataFrame(rows, DOCS)).where("doc_id >= 900").collect()}
+    assert got[900] > got[901] + 1 and got[902] > got[903] + 1
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], DOCS)
     labels, bench = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")
