@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB results as multisets of rows."""
+"""Comparison of Spark results with DuckDB results as multisets of rows, and copies of tables that tests may change."""
 
 from __future__ import annotations
 
@@ -6,10 +6,18 @@ import datetime as dt
 import glob
 import math
 import os
+import shutil
 
 import duckdb
 
 
+def copy_tables(source: str, target: str) -> None:
+    """Copy a folder of tables; unlike the source, the copy can always be written to."""
+    shutil.copytree(source, target, copy_function=shutil.copyfile)
+    for folder, _, _ in os.walk(target):
+        os.chmod(folder, 0o755)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of ``data_dir`` registered as a view."""
     con = duckdb.connect()

@@ -13,13 +13,15 @@ from vigie.operators.relational import dedup_companies
 from vigie.plans import etl, portfolio
 from vigie.tables import COMPANY_COLUMNS, companies
 
+from .frames import copy_tables
+
 
 @pytest.mark.parametrize("name", ["risk_percentile", "horizon_summary", "roc_auc_closure", "concordance_index", "risk_density",
                                   "sector_alert_summary", "risk_quintile_departments", "sample_filing_batch"])
 def test_replaced_tables_give_new_results(spark, sf001, tmp_path, name):
     query = getattr(portfolio, name, None) or etl.sample_filing_batch
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf001, folder)
+    copy_tables(sf001, folder)
     before = sorted(map(str, query(spark, folder).collect()))
     half = companies(spark, sf001).where(F.crc32("siren") % 2 == 0)
     changed = half.withColumn("closed", F.when(F.crc32("siren") % 4 == 0, 0).otherwise(F.col("closed")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from itertools import combinations
 from math import factorial
 
@@ -22,6 +23,8 @@ from vigie.plans import features as FE
 from vigie.plans import models as MO
 from vigie.tables import MASTER_COLUMNS, read_table
 
+from .frames import copy_tables
+
 
 @pytest.fixture(scope="module")
 def rows(spark, sf0001):
@@ -81,7 +84,7 @@ def test_requests_from_unknown_places_and_sectors(spark, sf0001):
 
 def test_release_is_scored_with_the_saved_model(spark, sf0001, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf0001, folder)
+    copy_tables(sf0001, folder)
     raw = read_table(spark, sf0001, "register_extract")
     strange = (F.crc32("siren") % 3 == 0)
     moved = raw.withColumns({"codedepartementetablissement": F.when(strange, "988").otherwise(F.col("codedepartementetablissement")),
@@ -187,6 +190,20 @@ def test_sums_of_many_trials_have_room_in_the_driver(rows, monkeypatch):
     assert [m.size for m in models] == [2] * 40 and max(sent) < 1.01 * (4 << 20)
 
 
+def test_few_tasks_draw_the_rows_that_many_do(rows, monkeypatch):
+    data, _ = rows
+    tasks, total = [], B.SpreadRows.total
+    monkeypatch.setattr(B.SpreadRows, "total", lambda self, work: tasks.append(self.blocks.getNumPartitions()) or total(self, work))
+    monkeypatch.setattr(B, "LEAST_ROWS", 50)
+    fit = partial(B.fit_boosted, data, [B.BoostParams(rounds=12, rate=0.3, row_share=0.6)], data, "fv", "age", "closed")
+    few, most = fit()[0], max(tasks)
+    tasks.clear()
+    monkeypatch.setattr(B, "TASK_BLOCKS", 1)
+    many = fit()[0]
+    assert most <= 2 < min(tasks)
+    assert few.history == pytest.approx(many.history) and few.nodes["gain"] == pytest.approx(many.nodes["gain"])
+
+
 def test_codes_answer_every_split():
     draw = np.random.default_rng(3)
     x = np.column_stack([draw.integers(0, 5, 200), np.eye(4)[draw.integers(0, 4, 200)], draw.integers(0, 2, 200)]).astype(float)
