@@ -6,6 +6,8 @@ import shutil
 from functools import partial
 from itertools import combinations
 from math import factorial
+from threading import Barrier
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -132,6 +134,18 @@ def test_selected_model_is_saved(spark, sf0001):
     assert saved.report["candidate"] == best and len(saved.spec.names()) == got[best]["features"]
 
 
+def test_candidates_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    together, fit = Barrier(len(MO.CANDIDATES)), MO.fit_boosted
+
+    def meet(*args):
+        together.wait(timeout=120)
+        return fit(*args)
+
+    monkeypatch.setattr(MO, "fit_boosted", meet)
+    # a seed of its own, as saved candidates would be taken instead
+    assert MO.select_survival_model(spark, sf0001, rounds=2, seed=uuid4().int % 10 ** 9).count() == 4
+
+
 def test_l1_draws_leaves_to_zero(rows):
     data, _ = rows
     plain, shrunk, flat = B.fit_boosted(data, [B.BoostParams(rounds=3, rate=0.3, l1=l1) for l1 in (0.0, 3.0, 1e9)], None, "fv", "age", "closed")
